@@ -18,3 +18,22 @@ predictions:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_code_with_tasks() -> None:
+    """Serialize this package's functions by value into Python tasks.
+
+    Python steps (page parsing, audio, tokenizing) then run on executors that do
+    not have the package installed.
+    """
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+
+        cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    except Exception:
+        pass
+
+
+_ship_code_with_tasks()
