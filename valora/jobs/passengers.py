@@ -221,11 +221,12 @@ def _survival_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_labels(log: DataFrame, passengers: DataFrame) -> DataFrame:
     """Logged predictions paired with the passengers' true labels (inner join on the subject)."""
-    p = passengers.dropDuplicates(["passenger_id"]).select("passenger_id", F.col("survived").alias("label"))
-    l = log.dropDuplicates(["log_id"]).where(F.col("subject_id").isNotNull())
-    return l.join(p, l["subject_id"] == p["passenger_id"]).select(
+    p = passengers.dropDuplicates(["passenger_id"]).select("passenger_id", F.col("survived").alias("_truth"))
+    logged = log.dropDuplicates(["log_id"]).where(F.col("subject_id").isNotNull()) \
+        .select("log_id", "subject_id", "prediction", "logged_at")
+    return logged.join(p, logged["subject_id"] == p["passenger_id"]).select(
         "log_id", "passenger_id", F.col("prediction").cast("int").alias("prediction"),
-        F.col("label").cast("int").alias("label"), "logged_at")
+        F.col("_truth").cast("int").alias("label"), "logged_at")
 
 
 def labelled_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

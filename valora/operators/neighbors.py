@@ -58,39 +58,60 @@ def _vote(top: DataFrame) -> DataFrame:
         .select("_qid", F.col("_label").alias("prediction"))
 
 
+def _start_radius(spread: dict, grid: list[str], n_train: int, k: int) -> float:
+    """A radius whose 3 x 3 cell block holds about ``8 k`` training rows if they were spread evenly."""
+    area = max(spread[grid[0]], 1e-9) * max(spread[grid[1]], 1e-9)
+    side = (area * 8.0 * k / max(n_train, 1)) ** 0.5 / 3.0
+    return max(side, 1e-6)
+
+
 def knn_classify(train: DataFrame, queries: DataFrame, features: list[str], k: int = 5, id_col: str = "id",
-                 label_col: str = "label", radius: float = 2.0, grid: list[str] | None = None) -> DataFrame:
+                 label_col: str = "label", radius: float | None = None, grid: list[str] | None = None,
+                 work_dir: str | None = None) -> DataFrame:
     """Majority label of the ``k`` nearest training rows (Euclidean; distance ties by smaller id;
-    vote ties by smaller label). Returns ``(id_col, prediction)`` for every query."""
+    vote ties by smaller label). Returns ``(id_col, prediction)`` for every query.
+
+    Each pass writes its settled predictions and the still-pending queries to
+    ``work_dir`` (by default below the session's checkpoint folder), which cuts
+    the lineage between passes.
+    """
+    from valora.session import scratch_dir
+
+    spark = train.sparkSession
+    work = work_dir or scratch_dir(spark, "knn")
     spread = _spread(train.select(*features).unionByName(queries.select(*features)), features)
     grid = grid or sorted(features, key=lambda c: -spread[c])[:2]
     if len(grid) < 2:
         grid = grid + grid
-    reduced = _dedupe_vectors(train, features, id_col, k).cache()
-    pending = queries.select(id_col, *features).cache()
-    settled = []
-    r = radius
+    reduced_path = f"{work}/train"
+    _dedupe_vectors(train, features, id_col, k).select(id_col, label_col, *features) \
+        .write.mode("overwrite").parquet(reduced_path)
+    reduced = spark.read.parquet(reduced_path)
+    n_train = reduced.count()
+    r = radius or _start_radius(spread, grid, n_train, k)
     cover = max(spread[g] for g in grid) + 1.0
+    pending_path = f"{work}/pending_0"
+    queries.select(id_col, *features).write.mode("overwrite").parquet(pending_path)
+    step = 0
     while True:
+        pending = spark.read.parquet(pending_path)
         final = r > cover
-        top = _top_k(_candidates(pending, reduced, features, grid, r, id_col, label_col), k).cache()
+        top = _top_k(_candidates(pending, reduced, features, grid, r, id_col, label_col), k)
+        top_path = f"{work}/top_{step}"
+        top.write.mode("overwrite").parquet(top_path)
+        top = spark.read.parquet(top_path)
         state = top.groupBy("_qid").agg(F.count(F.lit(1)).alias("_n"), F.max("_d2").alias("_far"))
-        if final:
-            done = state
-        else:
-            done = state.where((F.col("_n") >= k) & (F.col("_far") <= F.lit(r * r)))
-        chosen = top.join(done.select("_qid"), "_qid", "left_semi")
-        settled.append(_vote(chosen).cache())
-        settled[-1].count()
-        pending_next = pending.join(done.select(F.col("_qid").alias(id_col)), id_col, "left_anti").cache()
-        remaining = pending_next.count()
-        top.unpersist()
-        pending.unpersist()
-        pending = pending_next
-        if remaining == 0 or final:
+        done = state if final else state.where((F.col("_n") >= k) & (F.col("_far") <= F.lit(r * r)))
+        _vote(top.join(done.select("_qid"), "_qid", "left_semi")) \
+            .write.mode("overwrite").parquet(f"{work}/settled/step={step}")
+        step += 1
+        pending_path = f"{work}/pending_{step}"
+        pending.join(done.select(F.col("_qid").alias(id_col)), id_col, "left_anti") \
+            .write.mode("overwrite").parquet(pending_path)
+        if final or spark.read.parquet(pending_path).limit(1).count() == 0:
             break
         r *= 4.0
-    result = reduce(DataFrame.unionByName, settled)
+    result = spark.read.parquet(f"{work}/settled")
     return result.select(F.col("_qid").alias(id_col), F.col("prediction").cast("int").alias("prediction"))
 
 
