@@ -55,7 +55,8 @@ def range_buckets(df: DataFrame, order: list[str], n_rows: int, rows_per_bucket:
 
 
 def with_global_position(df: DataFrame, order: list[str], weight: str | None = None,
-                         pos_col: str = "pos", n_rows: int | None = None) -> tuple[DataFrame, int]:
+                         pos_col: str = "pos", n_rows: int | None = None,
+                         rows_per_bucket: int = ROWS_PER_BUCKET) -> tuple[DataFrame, int]:
     """Number rows 0.. in ``order`` (which must be unique); returns the frame and the total.
 
     With ``weight`` the position is the running total of the weights of all
@@ -63,7 +64,7 @@ def with_global_position(df: DataFrame, order: list[str], weight: str | None = N
     the total is the sum of weights.
     """
     n_rows = df.count() if n_rows is None else n_rows
-    bucketed = df.withColumn("_bucket", range_buckets(df, order, n_rows))
+    bucketed = df.withColumn("_bucket", range_buckets(df, order, n_rows, rows_per_bucket))
     w_expr = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
     counts = {r["_bucket"]: r["n"] for r in bucketed.groupBy("_bucket").agg(F.sum(w_expr).alias("n")).collect()}
     offsets, running = {}, 0
