@@ -1,9 +1,9 @@
 """Housing feature pipelines: raw sale rows to scaled, enriched feature rows.
 
-Both pipelines are one lazy plan. Cleaning is a single narrow stage; the month
-table is broadcast (bounded by the calendar); coordinates are resolved once per
-distinct address and joined back, so the gazetteer is probed by addresses, not
-by sale rows.
+Both pipelines are one lazy plan that scans the listing table once. Cleaning is
+a single narrow stage; the month table is broadcast (bounded by the calendar);
+known coordinates and the gazetteer are equi-joins on the address whose
+strategy adaptive execution picks at run time.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from valora.functions.scaling import FEATURE_BOUNDS, date_to_float, scale_feature
 from valora.operators.cleaning import CleaningRun, clean_listings, is_header
-from valora.operators.lookups import coordinate_maps, geocode_join, known_coordinates
+from valora.operators.lookups import coordinate_maps, gazetteer_index, known_coordinates
 from valora.operators.timeseries import macro_monthly, month_lookup_join
 
 FEATURE_COLUMNS = ["link", "area", "street_name", "brf", "agency"] + list(FEATURE_BOUNDS) + ["geo_status"]
@@ -43,14 +43,31 @@ def _enrich(clean: DataFrame, macro: DataFrame) -> DataFrame:
     return month_lookup_join(clean, monthly)
 
 
+def _gazetteer_lookup(rows: DataFrame, gazetteer: DataFrame, digits: int = 6) -> DataFrame:
+    """Join rows to the gazetteer by (street, number), or the street's own point for a number below 1.
+
+    Rows are joined directly rather than through their distinct addresses, so the
+    listing table is scanned once; a hot address is split by adaptive skew-join
+    handling because the gazetteer side has one row per key.
+    """
+    index = gazetteer_index(gazetteer).select(F.col("street_name").alias("_gstreet"),
+                                              F.col("number").alias("_gnum"), F.col("p").alias("_gp"))
+    probe = rows.withColumn("_lookup", F.when(F.col("number").isNull() | (F.col("number") < 1), F.lit(0))
+                            .otherwise(F.col("number")))
+    joined = probe.join(index, (probe["street_name"] == index["_gstreet"]) & (probe["_lookup"] == index["_gnum"]),
+                        "left")
+    found = F.col("_gp").isNotNull()
+    return joined.withColumn("_glat", F.when(found, F.bround("_gp.lat", digits)).otherwise(F.lit(0.0))) \
+        .withColumn("_glon", F.when(found, F.bround("_gp.lon", digits)).otherwise(F.lit(0.0))) \
+        .withColumn("_gstatus", F.when(found, F.lit("found")).otherwise(F.lit("miss"))) \
+        .drop("_lookup", "_gstreet", "_gnum", "_gp")
+
+
 def housing_features_full(listings: DataFrame, macro: DataFrame, gazetteer: DataFrame) -> FeatureRun:
     """Bulk features: clean, attach the month's economy, geocode and scale every valid row."""
     cleaning = clean_listings(listings)
-    enriched = _enrich(cleaning.rows, macro)
-    coords = geocode_join(cleaning.rows, gazetteer)
-    located = enriched.join(coords, (enriched["street_name"] == coords["street_name"])
-                            & enriched["number"].eqNullSafe(coords["number"]), "left") \
-        .select(enriched["*"], coords["lat"], coords["lon"], coords["geo_status"])
+    located = _gazetteer_lookup(_enrich(cleaning.rows, macro), gazetteer) \
+        .withColumnsRenamed({"_glat": "lat", "_glon": "lon", "_gstatus": "geo_status"})
     dated = located.withColumn("sold_date", date_to_float("sold_date"))
     return FeatureRun(scale_features(dated), cleaning)
 
@@ -61,23 +78,17 @@ def housing_features_daily(listings: DataFrame, stored: DataFrame, macro: DataFr
 
     Known coordinates are looked up on the raw rows (before the number is
     filled) and carried through cleaning; rows with both coordinates known get
-    ``geo_status = 'known'`` and are not rounded.
+    ``geo_status = 'known'`` and are not rounded; the others are resolved in
+    the gazetteer.
     """
     raw = listings.where(~is_header())
     known = known_coordinates(raw, coordinate_maps(stored)).drop("street_clean")
     cleaning = clean_listings(known, keep=["known_lat", "known_lon"])
-    rows = cleaning.rows
     has_known = F.col("known_lat").isNotNull() & F.col("known_lon").isNotNull()
-    unresolved = rows.where(~has_known)
-    coords = geocode_join(unresolved, gazetteer)
-    enriched = _enrich(rows, macro)
-    joined = enriched.join(coords, (enriched["street_name"] == coords["street_name"])
-                           & enriched["number"].eqNullSafe(coords["number"]), "left")
-    located = joined.select(
-        enriched["*"],
-        F.when(has_known, F.col("known_lat")).otherwise(coords["lat"]).alias("lat"),
-        F.when(has_known, F.col("known_lon")).otherwise(coords["lon"]).alias("lon"),
-        F.when(has_known, F.lit("known")).otherwise(coords["geo_status"]).alias("geo_status"),
-    ).drop("known_lat", "known_lon")
+    looked_up = _gazetteer_lookup(_enrich(cleaning.rows, macro), gazetteer)
+    located = looked_up.withColumn("lat", F.when(has_known, F.col("known_lat")).otherwise(F.col("_glat"))) \
+        .withColumn("lon", F.when(has_known, F.col("known_lon")).otherwise(F.col("_glon"))) \
+        .withColumn("geo_status", F.when(has_known, F.lit("known")).otherwise(F.col("_gstatus"))) \
+        .drop("known_lat", "known_lon", "_glat", "_glon", "_gstatus")
     dated = located.withColumn("sold_date", date_to_float("sold_date"))
     return FeatureRun(scale_features(dated), cleaning)
