@@ -138,21 +138,29 @@ def geocode_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return geocode_join(clean, read_table(spark, data_dir, "gazetteer"))
 
 
-def _publish(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+def _publish(spark: SparkSession, df: DataFrame, name: str, cleaning=None) -> DataFrame:
+    """Write a feature snapshot, then a run report: rows removed per cleaning rule and rows per ``geo_status``."""
     table = SnapshotTable(spark, scratch_dir(spark, name))
     version = table.write(df)
-    return table.read(version)
+    written = table.read(version)
+    report = written.groupBy(F.concat(F.lit("geo_status:"), F.col("geo_status")).alias("figure")) \
+        .agg(F.count(F.lit(1)).alias("rows"))
+    if cleaning is not None:
+        removed = [(f"removed:{k}", int(v)) for k, v in cleaning.removed.items()]
+        report = report.unionByName(spark.createDataFrame(removed, "figure STRING, rows BIGINT"))
+    report.coalesce(1).write.mode("overwrite").json(f"{table.root}/_reports/v={version}")
+    return written
 
 
 def bulk_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bulk feature job: write the feature table (keyed by link) and return it."""
     run = housing_features_full(_listings(spark, data_dir), _macro(spark, data_dir),
                                 read_table(spark, data_dir, "gazetteer"))
-    return _publish(spark, run.rows, "housing_features_full")
+    return _publish(spark, run.rows, "housing_features_full", run.cleaning)
 
 
 def daily_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily feature job: write a new feature snapshot and return it."""
     run = housing_features_daily(_listings(spark, data_dir), read_table(spark, data_dir, "stored_features"),
                                  _macro(spark, data_dir), read_table(spark, data_dir, "gazetteer"))
-    return _publish(spark, run.rows, "housing_features")
+    return _publish(spark, run.rows, "housing_features", run.cleaning)

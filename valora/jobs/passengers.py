@@ -89,9 +89,17 @@ def feature_table(spark: SparkSession, data_dir: str, name: str = "passenger_fea
 
 
 def build_passenger_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, SnapshotTable]:
-    rows, _ = P.passenger_features(_passengers(spark, data_dir))
+    """Build the feature rows, upsert them, and write the quarantined rows and the age-model report."""
+    passengers = _passengers(spark, data_dir)
+    rows, imputed = P.passenger_features(passengers)
     table = feature_table(spark, data_dir)
     table.upsert(rows.select(*P.FEATURE_TABLE_COLUMNS), P.FEATURE_TABLE_COLUMNS)
+    _, quarantine = P.split_valid(passengers.drop("name", "ticket", "cabin"))
+    quarantine.write.mode("overwrite").parquet(f"{table.root}/_quarantine")
+    quarantined = spark.read.parquet(f"{table.root}/_quarantine").count()
+    spark.createDataFrame([(imputed.holdout_mae, imputed.median_mae, quarantined)],
+                          "holdout_mae DOUBLE, median_age_mae DOUBLE, quarantined BIGINT") \
+        .coalesce(1).write.mode("overwrite").json(f"{table.root}/_report")
     return rows, table
 
 
@@ -186,7 +194,9 @@ def score_passengers(spark: SparkSession, data_dir: str, run_time: dt.datetime |
                      log_path: str | None = None) -> DataFrame:
     """Score every valid passenger with the latest ``survival_knn`` and append to the prediction log.
 
-    Log rows already present for the same subject and run time are not appended again.
+    Log rows already present for the same subject and run time are not appended
+    again, so a rerun against the same ``log_path`` appends nothing. Without a
+    ``log_path`` the run starts a new log.
     """
     run_time = run_time or dt.datetime(2025, 2, 1, tzinfo=dt.timezone.utc)
     reg = registry(spark, data_dir)
@@ -201,7 +211,7 @@ def score_passengers(spark: SparkSession, data_dir: str, run_time: dt.datetime |
                         F.lit(version).cast("int").alias("version"), "prediction",
                         F.col("survived").cast("int").alias("label"),
                         F.lit(run_time).cast("timestamp").alias("logged_at"))
-    log = SnapshotTable(spark, log_path or f"{reg.root}/prediction_log", new.schema)
+    log = SnapshotTable(spark, log_path or scratch_dir(spark, "prediction_log"), new.schema)
     existing = log.read()
     appended = new.join(existing.select("subject_id", "logged_at"), ["subject_id", "logged_at"], "left_anti")
     log.write(existing.unionByName(appended))

@@ -8,6 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from valora import __version__
 from valora.functions.scaling import format_kronor
 from valora.jobs.reports import ordered_split, top_agencies
 from valora.operators import models as M
@@ -24,8 +25,8 @@ BASE_LEARNERS = ["gbt", "forest", "linear"]
 
 
 def registry(spark: SparkSession, data_dir: str) -> M.ModelRegistry:
-    """The model registry of one data folder, under the shared checkpoint root."""
-    key = hashlib.md5(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    """The model registry of one data folder and library version, under the shared checkpoint root."""
+    key = hashlib.md5(f"{os.path.abspath(data_dir)}|{__version__}".encode()).hexdigest()[:12]
     return M.ModelRegistry(spark, f"{checkpoint_root(spark)}/valora/models/{key}")
 
 
