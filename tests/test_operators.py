@@ -115,7 +115,7 @@ def test_word_edits_against_brute_force(spark):
 def test_word_overlap(spark):
     df = spark.createDataFrame([("a a a", "a b"), ("Hej då.", "hej då"), ("", ""), (None, "a")],
                                "hypothesis string, reference string")
-    got = [r.s for r in df.select(text.overlap_score("hypothesis", "reference").alias("s")).collect()]
+    got = [r.s for r in text.with_overlap_score(df, "hypothesis", "reference", "s").collect()]
     assert got == [150, 50, 100, None]
 
 

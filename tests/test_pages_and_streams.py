@@ -115,3 +115,22 @@ def test_incremental_ingest_equals_batch_refresh(spark, sf0001, tmp_path):
     assert sorted(map(tuple, streamed), key=repr) == sorted(map(tuple, batch), key=repr)
     ingest.incremental_ingest(spark, sf0001, stored, w, out, ckpt)
     assert sorted(map(tuple, table.read().collect()), key=repr) == sorted(map(tuple, batch), key=repr)
+
+
+def test_prediction_monitor_gate_and_late_rows(spark, tmp_path):
+    from valora.sources.tables import PREDICTION_LOG_SCHEMA
+    from valora.streaming import monitors
+
+    t0 = dt.datetime(2024, 9, 1, tzinfo=dt.timezone.utc)
+    first = [(1, "survival", 1, 10, 0.0, 0.0, t0), (2, "survival", 1, 11, 0.0, 1.0, t0),
+             (2, "survival", 1, 11, 0.0, 1.0, t0), (3, "price", 1, 12, 5.0, 4.0, t0)]
+    folder = tmp_path / "log"
+    spark.createDataFrame(first, PREDICTION_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(str(folder))
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    glob = "*.parquet"
+    assert monitors.prediction_monitor(spark, str(folder), out, ckpt, glob).count() == 0
+    late = [(4, "survival", 1, 12, 1.0, 1.0, t0 - dt.timedelta(days=30)), (1, "survival", 1, 10, 0.0, 0.0, t0)]
+    spark.createDataFrame(late, PREDICTION_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(str(folder))
+    got = {(r.label, r.prediction): r["count"] for r in
+           monitors.prediction_monitor(spark, str(folder), out, ckpt, glob).collect()}
+    assert got == {(0, 0): 1, (0, 1): 0, (1, 0): 1, (1, 1): 1}

@@ -8,7 +8,7 @@ window of :func:`pages_until_stale`.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from valora.functions.html import Extract, Selector, parse_pages
@@ -55,9 +55,14 @@ def successful(pages: DataFrame, kind: str | None = None) -> DataFrame:
 
 
 def latest_fetch(pages: DataFrame, key: str = "url") -> DataFrame:
-    """The latest fetch per ``key`` (largest ``fetched_at``, then ``page_id``)."""
-    w = Window.partitionBy(key).orderBy(F.desc("fetched_at"), F.desc("page_id"))
-    return pages.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    """The latest fetch per ``key`` (largest ``fetched_at``, then ``page_id``).
+
+    The choice is a ``max_by`` aggregate (partial before the shuffle, so a url
+    fetched very often costs no more than others) followed by a semi-join on the
+    unique ``page_id``; only keys and ids are shuffled, never the page bodies.
+    """
+    latest = pages.groupBy(key).agg(F.max_by("page_id", F.struct("fetched_at", "page_id")).alias("_latest"))
+    return pages.join(latest.select(F.col("_latest").alias("page_id")), "page_id", "left_semi")
 
 
 def url_path(url: Column) -> Column:
@@ -179,24 +184,30 @@ def amount_pairs(parsed: DataFrame) -> DataFrame:
                                                    name.alias("name"), value.alias("value"), amount.alias("amount"))
 
 
-def attribute_record(parsed: DataFrame) -> Column:
-    """The page's attributes as a map, the last value winning for a repeated name."""
-    pr = F.filter(pairs(parsed), lambda p: p["name"].isNotNull())
+def attribute_record(pairs_col: Column) -> Column:
+    """The page's attributes as a map, the last value winning for a repeated name.
+
+    ``pairs_col`` must be a column reference (see :func:`pairs`): it is read
+    inside a per-name lambda.
+    """
+    named = F.filter(pairs_col, lambda p: p["name"].isNotNull())
     return F.map_from_entries(F.transform(
-        F.array_distinct(F.transform(pr, lambda p: p["name"])),
-        lambda n: F.struct(n.alias("key"), F.try_element_at(F.filter(pr, lambda p: p["name"] == n), F.lit(-1))
-                           ["value"].alias("value"))))
+        F.array_distinct(F.transform(named, lambda p: p["name"])),
+        lambda n: F.struct(n.alias("key"), F.try_element_at(
+            F.filter(pairs_col, lambda p: p["name"] == n), F.lit(-1))["value"].alias("value"))))
 
 
 def conform_schema(parsed: DataFrame, header: list[tuple[str, str]] | None = None) -> DataFrame:
     header = header or RECORD_HEADER
-    rec = with_attrs(parsed).select("page_id", attribute_record(parsed).alias("rec"))
+    rec = with_attrs(parsed).withColumn("pairs", pairs(parsed)) \
+        .select("page_id", attribute_record(F.col("pairs")).alias("rec"))
     return rec.select("page_id", *[F.try_element_at("rec", F.lit(name)).alias(col) for name, col in header])
 
 
 def schema_drift(parsed: DataFrame, header: list[tuple[str, str]] | None = None) -> DataFrame:
     names = [n for n, _ in (header or RECORD_HEADER)]
-    rec = with_attrs(parsed).select("page_id", F.map_keys(attribute_record(parsed)).alias("keys"))
+    rec = with_attrs(parsed).withColumn("pairs", pairs(parsed)) \
+        .select("page_id", F.map_keys(attribute_record(F.col("pairs"))).alias("keys"))
     extra = rec.select("page_id", F.explode(F.array_except("keys", F.array(*[F.lit(n) for n in names])))
                        .alias("name"))
     return extra.groupBy("name").agg(F.count(F.lit(1)).alias("pages"))
@@ -226,9 +237,16 @@ def page_plan(search: DataFrame) -> DataFrame:
 
 
 def pages_until_stale(search: DataFrame, watermark: Column) -> DataFrame:
-    """Per district, pages in order while every page so far has a sale on or after the watermark."""
+    """Per district, pages in order while every page so far has a sale on or after the watermark.
+
+    The first stale page of each district is a ``min_by`` aggregate (one row per
+    district, partial before the shuffle); pages before it are kept. No window
+    gathers a whole district in one task.
+    """
     fresh = F.coalesce(F.exists(sale_dates(search), lambda d: d >= watermark), F.lit(False))
-    w = (Window.partitionBy("district").orderBy("page_no", "page_id")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    flagged = search.withColumn("_fresh", fresh).withColumn("_all_fresh", F.min(F.col("_fresh").cast("int")).over(w))
-    return flagged.where(F.col("_all_fresh") == 1).drop("_fresh", "_all_fresh")
+    flagged = search.withColumn("_fresh", fresh)
+    first_stale = flagged.where(~F.col("_fresh")).groupBy("district").agg(
+        F.min(F.struct("page_no", "page_id")).alias("_stop"))
+    joined = flagged.join(first_stale, "district", "left")
+    before = F.col("_stop").isNull() | (F.struct("page_no", "page_id") < F.col("_stop"))
+    return joined.where(before & F.col("_fresh")).drop("_fresh", "_stop")

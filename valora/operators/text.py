@@ -33,6 +33,11 @@ def words(c) -> Column:
 
 
 def _as_chars(ws: Column, vocab: Column) -> Column:
+    """One character per word: the word's 1-based position in ``vocab`` moved into a code-point range.
+
+    ``vocab`` must be a plain column reference: an expression used inside the
+    lambda would be evaluated again for every word.
+    """
     def code(w):
         cp = F.array_position(vocab, w) + F.lit(_FIRST_CODE - 1)
         cp = F.when(cp >= _SURROGATES[0], cp + F.lit(_SURROGATES[1] - _SURROGATES[0])).otherwise(cp)
@@ -41,10 +46,12 @@ def _as_chars(ws: Column, vocab: Column) -> Column:
     return F.decode(F.unhex(F.concat_ws("", F.transform(ws, code))), "UTF-16BE")
 
 
-def word_edits_jvm(ref: Column, hyp: Column) -> Column:
-    """Word-level Levenshtein distance of two word arrays (JVM only)."""
-    vocab = F.array_distinct(F.concat(ref, hyp))
-    return F.levenshtein(_as_chars(ref, vocab), _as_chars(hyp, vocab))
+def with_word_edits_jvm(df: DataFrame, ref: str, hyp: str, out: str = "edits") -> DataFrame:
+    """Add the word-level Levenshtein distance of two word-array columns (JVM only)."""
+    with_vocab = df.withColumn("_vocab", F.array_distinct(F.concat(F.col(ref), F.col(hyp))))
+    chars = with_vocab.withColumn("_rc", _as_chars(F.col(ref), F.col("_vocab"))) \
+        .withColumn("_hc", _as_chars(F.col(hyp), F.col("_vocab")))
+    return chars.withColumn(out, F.levenshtein("_rc", "_hc")).drop("_vocab", "_rc", "_hc")
 
 
 def edit_distance(a: list, b: list) -> int:
@@ -75,7 +82,7 @@ def with_word_edits(df: DataFrame, ref_col: str = "reference", hyp_col: str = "h
     """Add ``ref_words`` (count) and ``edits`` (word edits from reference to hypothesis)."""
     base = df.withColumn("_r", words(ref_col)).withColumn("_h", words(hyp_col)) \
         .withColumn("_v", F.size(F.array_distinct(F.concat("_r", "_h"))))
-    small = base.where(F.col("_v") <= MAX_WORDS_AS_CHARS).withColumn("edits", word_edits_jvm(F.col("_r"), F.col("_h")))
+    small = with_word_edits_jvm(base.where(F.col("_v") <= MAX_WORDS_AS_CHARS), "_r", "_h")
     large = base.where(F.col("_v") > MAX_WORDS_AS_CHARS).withColumn("edits", word_edits_py(F.col("_r"), F.col("_h")))
     out = small.unionByName(large)
     return out.withColumn("ref_words", F.size("_r")).withColumn("edits", F.col("edits").cast("long")) \
@@ -90,16 +97,18 @@ def word_error_rate(df: DataFrame, by: str = "system") -> DataFrame:
                       F.when(F.col("ref_words") > 0, F.lit(100.0) * F.col("edits") / F.col("ref_words")).alias("wer"))
 
 
-def overlap_score(guess, truth) -> Column:
-    """``int(100 * (matches / truth words))``: lower-cased, stripped, split on single spaces.
+def with_overlap_score(df: DataFrame, guess: str, truth: str, out: str = "score") -> DataFrame:
+    """Add ``int(100 * (matches / truth words))``: lower-cased, stripped, split on single spaces.
 
-    Repeated guess words each count, so the score can pass 100.
+    Repeated guess words each count, so the score can pass 100. The truth words
+    are materialized as a column first so the per-word lambda only looks them up.
     """
-    g = F.split(strip_ws(F.lower(guess)), " ", -1)
-    t = F.split(strip_ws(F.lower(truth)), " ", -1)
-    matches = F.size(F.filter(g, lambda w: F.array_contains(t, w)))
-    return F.when(F.col(guess).isNotNull() & F.col(truth).isNotNull(),
-                  F.floor(F.lit(100) * (matches / F.size(t))).cast("int"))
+    words_of = df.withColumn("_g", F.split(strip_ws(F.lower(guess)), " ", -1)) \
+        .withColumn("_t", F.split(strip_ws(F.lower(truth)), " ", -1))
+    matches = F.size(F.filter("_g", lambda w: F.array_contains(F.col("_t"), w)))
+    score = F.when(F.col(guess).isNotNull() & F.col(truth).isNotNull(),
+                   F.floor(F.lit(100) * (matches / F.size("_t"))).cast("int"))
+    return words_of.withColumn(out, score).drop("_g", "_t")
 
 
 def best_guess(scored: DataFrame, round_col: str = "round_id", who: str = "system",
