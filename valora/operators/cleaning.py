@@ -137,10 +137,11 @@ def clean_listings(raw: DataFrame, keep: list[str] | None = None, observe: bool
         F.col("final_price").alias("price"),
         parse_date("sold_date").alias("sold_date"),
         "monthly_fee", "monthly_cost", "floor", "year_built", "brf", "agency",
+        parse_floor("floor").alias("_floor_value"),
         *keep,
     )
     filled = fill_defaults(base)
-    floor_value = parse_floor("floor")
+    floor_value = F.col("_floor_value")
     rules = listing_rule_columns(floor_value)
     reason = F.coalesce(
         F.when(breaks(rules["street_missing"]), F.lit("street_missing")),
