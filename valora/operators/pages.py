@@ -96,7 +96,7 @@ def header_columns(parsed: DataFrame) -> list[Column]:
     rooms_run = first_digit_run(F.try_element_at(parts, F.lit(2)))
     ok = (addr_text.isNotNull() & fact2.isNotNull() & fact1.contains(",") & fact2.contains(",")
           & sqm_run.isNotNull() & rooms_run.isNotNull())
-    area = F.replace(F.regexp_extract(fact2, "^[^,]*,(.*)$", 1), F.lit(" "), F.lit(""))
+    area = F.replace(F.regexp_extract(fact2, "(?s)^[^,]*,(.*)$", 1), F.lit(" "), F.lit(""))
     return [
         F.when(ok, street).alias("street_name"),
         F.when(ok, number).alias("number"),
