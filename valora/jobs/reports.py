@@ -39,6 +39,23 @@ def run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.select("rows_in", "rows_out", removed.alias("removed_percent"), "known_hits")
 
 
+def cleaning_rule_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows removed by each cleaning rule, in the order the rules apply, zero counts included."""
+    reasons = C.removal_reasons(read_table(spark, data_dir, "listing_rows"))
+    counts = reasons.where(F.col("reason").isNotNull()).groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
+    rules = spark.createDataFrame([(i + 1, r) for i, r in enumerate(C.CLEANING_RULES)], "step INT, rule STRING")
+    return rules.join(F.broadcast(counts), rules["rule"] == counts["reason"], "left") \
+        .select("step", "rule", F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows"))
+
+
+def price_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per labelled price prediction: the residual and its absolute share of the label (null for a zero label)."""
+    log = _log(spark, data_dir).where((F.col("model") == "price") & F.col("label").isNotNull())
+    r = F.col("prediction") - F.col("label")
+    return log.select("log_id", "version", "label", "prediction", r.alias("residual"),
+                      F.when(F.col("label") != 0, F.abs(r) / F.abs(F.col("label"))).alias("abs_pct_error"))
+
+
 def profile_listing_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact profile of the numeric raw listing columns."""
     return S.profile_columns(read_table(spark, data_dir, "listing_rows"), PROFILED_COLUMNS, exact=True)

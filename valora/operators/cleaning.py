@@ -120,7 +120,14 @@ CLEANING_RULES = ["street_missing", "number_high", "too_many_nulls", "floor_unpa
                   "floor_high", "built_early", "sold_early"]
 
 
-def clean_listings(raw: DataFrame, keep: list[str] | None = None, observe: bool = True) -> CleaningRun:
+def removal_reasons(raw: DataFrame) -> DataFrame:
+    """Every raw row with the first cleaning rule it breaks (``reason`` null when it is kept)."""
+    run = clean_listings(raw, observe=False, with_reason=True)
+    return run.rows
+
+
+def clean_listings(raw: DataFrame, keep: list[str] | None = None, observe: bool = True,
+                   with_reason: bool = False) -> CleaningRun:
     """Clean raw sale rows into valid, typed listing records.
 
     Rule order: street ``Adresssaknas``; rename and cast; fill defaults; number
@@ -160,6 +167,8 @@ def clean_listings(raw: DataFrame, keep: list[str] | None = None, observe: bool
             F.count(F.lit(1)).alias("rows_in"),
             *[F.count_if(F.col("_reason") == r).alias(r) for r in CLEANING_RULES],
         )
+    if with_reason:
+        return CleaningRun(flagged.select("link", F.col("_reason").alias("reason")), observation)
     out = flagged.where(F.col("_reason").isNull()).select(
         "link", "area", normalize_street("street_name").alias("street_name"), "number", "sqm", "rooms",
         "price", "sold_date", "monthly_fee", "monthly_cost", floor_value.alias("floor"), "year_built",
