@@ -37,10 +37,10 @@ def test_split_address(spark):
 
 
 def test_normalize_street_is_idempotent_and_keeps_spaces(spark):
-    df = one_col(spark, ["Ek-\u200bgatan ", " Björk\u2011vägen\u00ad\u200c"])
+    df = one_col(spark, ["Ek-\u200bgatan ", " Björk\u2011vägen\u00ad\u200c", "Ask\u00a0gatan"])
     once = df.select(parsing.normalize_street("x").alias("x"))
     twice = once.select(parsing.normalize_street("x").alias("x"))
-    assert [r.x for r in once.collect()] == ["Ekgatan", " Björkvägen"]
+    assert [r.x for r in once.collect()] == ["Ekgatan ", " Björkvägen", "Askgatan"]
     assert once.collect() == twice.collect()
 
 

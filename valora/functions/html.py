@@ -23,6 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from valora.operators.parallelism import spread_for_python
+
 VOID_TAGS = frozenset(["area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param",
                        "source", "track", "wbr"])
 
@@ -194,7 +196,7 @@ def parse_pages(df: DataFrame, rules: list[Extract], html_col: str = "html", kee
                 fields.append(pa.field(r.name, rule_types[r.name]))
             yield pa.RecordBatch.from_arrays(arrays, schema=pa.schema(fields))
 
-    return df.select(*keep, html_col).mapInArrow(run, out_schema)
+    return spread_for_python(df.select(*keep, html_col)).mapInArrow(run, out_schema)
 
 
 def _to_arrow(dt: T.DataType) -> pa.DataType:

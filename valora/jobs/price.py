@@ -17,8 +17,8 @@ from valora.plans import valuation as V
 from valora.session import checkpoint_root, scratch_dir
 from valora.sources.tables import read_table
 
-# A small grid of (max_depth, n_trees, learning_rate); the published search used
-# depths 4-10, 500-5000 trees and rates down to 1e-5, which callers can pass instead.
+# A small default grid of (max_depth, n_trees, learning_rate); a full search (depths
+# 4-10, 500-5000 trees, rates down to 1e-5) can be passed instead.
 DEFAULT_GRID = [(3, 10, 0.3), (4, 10, 0.3)]
 DEFAULT_PARAMS = M.TreeParams(n_trees=15, max_depth=4, learning_rate=0.3, seed=42)
 BASE_LEARNERS = ["gbt", "forest", "linear"]
