@@ -95,6 +95,9 @@ def grid_search(train: DataFrame, grid: list[tuple[int, int, float]], order: str
     Returns ``(scores, best_model)`` where ``scores`` is a small DataFrame with
     the mean R² and rank of every grid point.
     """
+    # in tie-break order (smaller depth, fewer trees, larger rate): the search
+    # refits the first of the best points
+    grid = sorted(grid, key=lambda p: (p[0], p[1], -p[2]))
     with_folds = contiguous_folds(train, order, folds).cache()
     pipe = price_pipeline("gbt", TreeParams(seed=seed), label=label)
     gbt = pipe.getStages()[-1]

@@ -113,10 +113,14 @@ def with_overlap_score(df: DataFrame, guess: str, truth: str, out: str = "score"
 
 def best_guess(scored: DataFrame, round_col: str = "round_id", who: str = "system",
                score: str = "score") -> DataFrame:
-    """Per round, the system holding the single highest score, else ``draw``."""
-    rounds = scored.groupBy(round_col).agg(F.max(score).alias("best_score"))
-    top = (scored.join(rounds, round_col).where(F.col(score) == F.col("best_score"))
-           .groupBy(round_col).agg(F.count(F.lit(1)).alias("_n"), F.max(who).alias("_top")))
-    out = rounds.join(top, round_col, "left")
-    winner = F.when(F.col("best_score").isNotNull() & (F.col("_n") == 1), F.col("_top")).otherwise(F.lit("draw"))
-    return out.select(round_col, winner.alias("winner"), F.col("best_score").cast("int").alias("best_score"))
+    """Per round, the system holding the single highest score, else ``draw``.
+
+    Two chained aggregates: rows per (round, score), then the largest score of
+    each round with its row count; both aggregate partially, so one scan and no
+    join back to the rows.
+    """
+    per_score = scored.groupBy(round_col, score).agg(F.count(F.lit(1)).alias("_n"), F.max(who).alias("_who"))
+    best = per_score.groupBy(round_col).agg(F.max(F.struct(F.col(score).alias("s"), "_n", "_who")).alias("_m"))
+    single = F.col("_m.s").isNotNull() & (F.col("_m._n") == 1)
+    return best.select(round_col, F.when(single, F.col("_m._who")).otherwise(F.lit("draw")).alias("winner"),
+                       F.col("_m.s").cast("int").alias("best_score"))
