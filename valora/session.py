@@ -47,8 +47,9 @@ def local_session(cores: int | str = "*", app: str = "valora", shuffle_partition
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Reads ``spark.checkpoint.dir`` from the session; only when it is unset (a
-    local run) a fresh local folder is created and registered.
+    Reads ``spark.checkpoint.dir`` from the session. When it is unset, a local
+    run gets a fresh local folder; a cluster run stops with an error, since a
+    machine-local folder is not visible to other executors.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -57,6 +58,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         except Exception:
             root = None
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder on storage shared by all executors")
         root = tempfile.mkdtemp(prefix="valora-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)
