@@ -40,14 +40,16 @@ def coordinate_maps(stored: DataFrame) -> DataFrame:
         F.bround(unscale_feature("number"), 0).cast("int").alias("number"),
         unscale_feature("lat").alias("lat"), unscale_feature("lon").alias("lon"),
     )
+    # ids are unique, so per-coordinate min_by/max_by pick the same row; scalar
+    # buffers keep the aggregation hash-based
     address = base.groupBy("street_name", "number").agg(
-        F.min_by(F.struct("lat", "lon"), "feature_id").alias("p"), F.min("feature_id").alias("first_id"))
-    street = address.groupBy("street_name").agg(F.max_by("p", "first_id").alias("p"))
-    return (address.select(F.lit("address").alias("level"), "street_name", "number",
-                           F.col("p.lat").alias("lat"), F.col("p.lon").alias("lon"))
+        F.min_by("lat", "feature_id").alias("lat"), F.min_by("lon", "feature_id").alias("lon"),
+        F.min("feature_id").alias("first_id"))
+    street = address.groupBy("street_name").agg(F.max_by("lat", "first_id").alias("lat"),
+                                                F.max_by("lon", "first_id").alias("lon"))
+    return (address.select(F.lit("address").alias("level"), "street_name", "number", "lat", "lon")
             .unionByName(street.select(F.lit("street").alias("level"), "street_name",
-                                       F.lit(None).cast("int").alias("number"),
-                                       F.col("p.lat").alias("lat"), F.col("p.lon").alias("lon"))))
+                                       F.lit(None).cast("int").alias("number"), "lat", "lon")))
 
 
 def known_coordinates(rows: DataFrame, maps: DataFrame, street_col: str = "street_name",
@@ -72,8 +74,9 @@ def known_coordinates(rows: DataFrame, maps: DataFrame, street_col: str = "stree
 
 def gazetteer_index(gazetteer: DataFrame) -> DataFrame:
     """One gazetteer point per (street, number): the smallest ``address_id`` wins."""
-    return gazetteer.groupBy("street_name", "number").agg(
-        F.min_by(F.struct("lat", "lon"), "address_id").alias("p"))
+    index = gazetteer.groupBy("street_name", "number").agg(
+        F.min_by("lat", "address_id").alias("lat"), F.min_by("lon", "address_id").alias("lon"))
+    return index.select("street_name", "number", F.struct("lat", "lon").alias("p"))
 
 
 def geocode_join(addresses: DataFrame, gazetteer: DataFrame, digits: int = 6) -> DataFrame:

@@ -37,7 +37,8 @@ def locate(requests: DataFrame, gazetteer: DataFrame) -> DataFrame:
         .withColumn("_gkey", F.lower("street_key")) \
         .withColumn("_gnum", F.when(F.col("number") == 0, F.lit(0)).otherwise(F.col("number")))
     g = (gazetteer.groupBy(F.lower("street_name").alias("_gkey2"), F.col("number").alias("_gnum2"))
-         .agg(F.min_by(F.struct("lat", "lon"), "address_id").alias("_p")))
+         .agg(F.min_by("lat", "address_id").alias("_lat"), F.min_by("lon", "address_id").alias("_lon"))
+         .select("_gkey2", "_gnum2", F.struct(F.col("_lat").alias("lat"), F.col("_lon").alias("lon")).alias("_p")))
     joined = checked.join(g, (checked["_gkey"] == g["_gkey2"]) & (checked["_gnum"] == g["_gnum2"]), "left")
     located = F.col("error").isNull() & F.col("_p").isNotNull()
     return joined.select(*requests.columns, "error", "street_key",
