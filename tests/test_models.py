@@ -1,6 +1,5 @@
 """Models judged on held-out rows of the sf0.01 tables, and saved models reproduced."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from valora.jobs import passengers as J

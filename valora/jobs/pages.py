@@ -13,7 +13,7 @@ from valora.operators.cleaning import is_header
 from valora.operators.stats import high_watermark
 from valora.session import scratch_dir
 from valora.sources.snapshots import SnapshotTable
-from valora.sources.tables import FETCHED_PAGES_SCHEMA, LISTING_COLUMNS, read_table
+from valora.sources.tables import FETCHED_PAGES_SCHEMA, read_table
 
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,4 +160,3 @@ def with_path(listings: DataFrame) -> DataFrame:
     return listings.withColumn("path", F.regexp_extract("link", "^[^-]*-(.*)$", 1))
 
 
-LISTING_LAYOUT = LISTING_COLUMNS
