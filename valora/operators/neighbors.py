@@ -32,16 +32,19 @@ def _spread(df: DataFrame, features: list[str]) -> dict:
 
 def _candidates(queries: DataFrame, train: DataFrame, features: list[str], grid: list[str], r: float,
                 id_col: str, label_col: str) -> DataFrame:
+    """Training rows in the query's grid cell or a neighbouring one, with the squared distance."""
+    import itertools
+
     cells = [F.floor(F.col(g) / F.lit(r)).alias(f"_c{i}") for i, g in enumerate(grid)]
     t = train.select(F.col(id_col).alias("_tid"), F.col(label_col).alias("_label"),
                      *[F.col(c).alias(f"_t_{c}") for c in features], *cells)
-    offsets = F.array(*[F.struct(F.lit(dx).alias("d0"), F.lit(dy).alias("d1"))
-                        for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
+    offsets = F.array(*[F.struct(*[F.lit(d).alias(f"d{i}") for i, d in enumerate(combo)])
+                        for combo in itertools.product((-1, 0, 1), repeat=len(grid))])
     q = queries.select(F.col(id_col).alias("_qid"), *[F.col(c).alias(f"_q_{c}") for c in features],
                        *[F.floor(F.col(g) / F.lit(r)).alias(f"_qc{i}") for i, g in enumerate(grid)],
                        F.explode(offsets).alias("_o"))
-    q = q.select("*", (F.col("_qc0") + F.col("_o.d0")).alias("_c0"), (F.col("_qc1") + F.col("_o.d1")).alias("_c1"))
-    joined = q.join(t, ["_c0", "_c1"])
+    q = q.select("*", *[(F.col(f"_qc{i}") + F.col(f"_o.d{i}")).alias(f"_c{i}") for i in range(len(grid))])
+    joined = q.join(t, [f"_c{i}" for i in range(len(grid))])
     dist2 = reduce(lambda a, b: a + b, [(F.col(f"_q_{c}") - F.col(f"_t_{c}")) ** 2 for c in features])
     return joined.select("_qid", "_tid", "_label", dist2.alias("_d2"))
 
@@ -88,7 +91,8 @@ def knn_classify(train: DataFrame, queries: DataFrame, features: list[str], k: i
         .write.mode("overwrite").parquet(reduced_path)
     reduced = spark.read.parquet(reduced_path)
     n_train = reduced.count()
-    r = radius or _start_radius(spread, grid, n_train, k)
+    # start small: dense regions settle at once, sparse ones widen 4x per pass
+    r = radius or _start_radius(spread, grid, n_train, k) / 4.0
     cover = max(spread[g] for g in grid) + 1.0
     pending_path = f"{work}/pending_0"
     queries.select(id_col, *features).write.mode("overwrite").parquet(pending_path)
