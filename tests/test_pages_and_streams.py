@@ -134,3 +134,16 @@ def test_prediction_monitor_gate_and_late_rows(spark, tmp_path):
     got = {(r.label, r.prediction): r["count"] for r in
            monitors.prediction_monitor(spark, str(folder), out, ckpt, glob).collect()}
     assert got == {(0, 0): 1, (0, 1): 0, (1, 0): 1, (1, 1): 1}
+
+
+def test_token_labels_round_trip(spark, sf001):
+    from valora.jobs.speech import decoded_transcripts
+    from valora.sources.tables import read_table
+
+    decoded = decoded_transcripts(spark, sf001)
+    refs = read_table(spark, sf001, "transcripts").dropDuplicates(["transcript_id"]) \
+        .where(F.col("reference").isNotNull()).select("transcript_id", "reference")
+    joined = refs.join(decoded, "transcript_id", "left")
+    assert joined.where(F.col("text").isNull() | (F.col("text") != F.col("reference"))).count() == 0
+    widths = decoded.groupBy(F.size("labels").alias("n")).count().count()
+    assert widths >= 1

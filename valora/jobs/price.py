@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,9 +78,10 @@ def _stack(spark: SparkSession, data_dir: str, params: M.TreeParams = DEFAULT_PA
     train, test = _train_test(spark, data_dir)
     oof = M.out_of_fold(train, BASE_LEARNERS, params, "feature_id")
     stacker = M.stack_model(oof, BASE_LEARNERS)
-    bases, test_preds = {}, test.select("feature_id", "price")
+    with ThreadPoolExecutor(max_workers=len(BASE_LEARNERS)) as pool:
+        fitted = list(pool.map(lambda kind: M.price_pipeline(kind, params).fit(train), BASE_LEARNERS))
+    bases, test_preds = dict(zip(BASE_LEARNERS, fitted)), test.select("feature_id", "price")
     for kind in BASE_LEARNERS:
-        bases[kind] = M.price_pipeline(kind, params).fit(train)
         p = bases[kind].transform(test).select("feature_id", F.col("prediction").alias(kind))
         test_preds = test_preds.join(p, "feature_id")
     stacked = stacker.transform(test_preds)

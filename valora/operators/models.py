@@ -11,6 +11,7 @@ folds are contiguous in write order rather than random.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
@@ -120,19 +121,29 @@ def grid_search(train: DataFrame, grid: list[tuple[int, int, float]], order: str
 
 
 def out_of_fold(train: DataFrame, kinds: list[str], params: TreeParams, order: str, folds: int = 5,
-                key: str = "feature_id", label: str = LABEL) -> DataFrame:
-    """Out-of-fold predictions of each base learner over contiguous folds: ``(key, fold, label, <kind>...)``."""
+                key: str = "feature_id", label: str = LABEL, parallelism: int = 4) -> DataFrame:
+    """Out-of-fold predictions of each base learner over contiguous folds: ``(key, fold, label, <kind>...)``.
+
+    The ``len(kinds) * folds`` fits are independent Spark jobs and are submitted
+    from ``parallelism`` threads, as ``CrossValidator`` does.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     with_folds = contiguous_folds(train, order, folds).cache()
+
+    def fit_fold(task):
+        kind, f = task
+        model = price_pipeline(kind, params, label=label).fit(with_folds.where(F.col("fold") != f))
+        return kind, model.transform(with_folds.where(F.col("fold") == f)).select(key, F.col("prediction").alias(kind))
+
+    tasks = [(kind, f) for kind in kinds for f in range(folds)]
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        fitted = list(pool.map(fit_fold, tasks))
     preds = None
     for kind in kinds:
-        parts = None
-        for f in range(folds):
-            model = price_pipeline(kind, params, label=label).fit(with_folds.where(F.col("fold") != f))
-            p = model.transform(with_folds.where(F.col("fold") == f)).select(key, F.col("prediction").alias(kind))
-            parts = p if parts is None else parts.unionByName(p)
+        parts = reduce(DataFrame.unionByName, [p for k, p in fitted if k == kind])
         preds = parts if preds is None else preds.join(parts, key)
-    out = with_folds.select(key, "fold", label).join(preds, key)
-    return out
+    return with_folds.select(key, "fold", label).join(preds, key)
 
 
 def stack_model(oof: DataFrame, kinds: list[str], label: str = LABEL) -> PipelineModel:
