@@ -120,25 +120,8 @@ CLEANING_RULES = ["street_missing", "number_high", "too_many_nulls", "floor_unpa
                   "floor_high", "built_early", "sold_early"]
 
 
-def removal_reasons(raw: DataFrame) -> DataFrame:
-    """Every raw row with the first cleaning rule it breaks (``reason`` null when it is kept)."""
-    run = clean_listings(raw, observe=False, with_reason=True)
-    return run.rows
-
-
-def clean_listings(raw: DataFrame, keep: list[str] | None = None, observe: bool = True,
-                   with_reason: bool = False) -> CleaningRun:
-    """Clean raw sale rows into valid, typed listing records.
-
-    Rule order: street ``Adresssaknas``; rename and cast; fill defaults; number
-    above 300; null count (after filling, without key or coordinates); required
-    floor and build year; floor text that does not parse; floor above 36, build
-    year before 1850, sale before 2012 (nulls pass); then the street name is
-    normalized. Each rule removes only the offending row. The reason of every
-    removed row is counted through an observation, so counting costs no extra
-    pass over the data. ``keep`` lists extra raw columns carried through.
-    """
-    keep = keep or []
+def _flag_reasons(raw: DataFrame, keep: list[str]) -> DataFrame:
+    """Renamed, filled rows with ``_floor_value`` and ``_reason``: the first cleaning rule broken."""
     base = raw.select(
         "link", "area", "street_name", "number", "sqm", "rooms",
         F.col("final_price").alias("price"),
@@ -159,7 +142,27 @@ def clean_listings(raw: DataFrame, keep: list[str] | None = None, observe: bool
         F.when(breaks(rules["built_early"]), F.lit("built_early")),
         F.when(breaks(rules["sold_early"]), F.lit("sold_early")),
     )
-    flagged = filled.withColumn("_reason", reason)
+    return filled.withColumn("_reason", reason)
+
+
+def removal_reasons(raw: DataFrame) -> DataFrame:
+    """Every raw row's link with the first cleaning rule it breaks (``reason`` null when it is kept)."""
+    return _flag_reasons(raw, []).select("link", F.col("_reason").alias("reason"))
+
+
+def clean_listings(raw: DataFrame, keep: list[str] | None = None, observe: bool = True) -> CleaningRun:
+    """Clean raw sale rows into valid, typed listing records.
+
+    Rule order: street ``Adresssaknas``; rename and cast; fill defaults; number
+    above 300; null count (after filling, without key or coordinates); required
+    floor and build year; floor text that does not parse; floor above 36, build
+    year before 1850, sale before 2012 (nulls pass); then the street name is
+    normalized. Each rule removes only the offending row. The reason of every
+    removed row is counted through an observation, so counting costs no extra
+    pass over the data. ``keep`` lists extra raw columns carried through.
+    """
+    keep = keep or []
+    flagged = _flag_reasons(raw, keep)
     observation = Observation("cleaning")
     if observe:
         flagged = flagged.observe(
@@ -167,11 +170,9 @@ def clean_listings(raw: DataFrame, keep: list[str] | None = None, observe: bool
             F.count(F.lit(1)).alias("rows_in"),
             *[F.count_if(F.col("_reason") == r).alias(r) for r in CLEANING_RULES],
         )
-    if with_reason:
-        return CleaningRun(flagged.select("link", F.col("_reason").alias("reason")), observation)
     out = flagged.where(F.col("_reason").isNull()).select(
         "link", "area", normalize_street("street_name").alias("street_name"), "number", "sqm", "rooms",
-        "price", "sold_date", "monthly_fee", "monthly_cost", floor_value.alias("floor"), "year_built",
+        "price", "sold_date", "monthly_fee", "monthly_cost", F.col("_floor_value").alias("floor"), "year_built",
         "brf", "agency", *keep,
     )
     return CleaningRun(out, observation)
