@@ -236,14 +236,15 @@ def page_plan(search: DataFrame) -> DataFrame:
                                  F.lit("&page="), F.col("page_no").cast("string")).alias("url"))
 
 
-def pages_until_stale(search: DataFrame, watermark: Column) -> DataFrame:
+def pages_until_stale(search: DataFrame, watermark: Column, dates: Column | None = None) -> DataFrame:
     """Per district, pages in order while every page so far has a sale on or after the watermark.
 
     The first stale page of each district is a ``min_by`` aggregate (one row per
     district, partial before the shuffle); pages before it are kept. No window
     gathers a whole district in one task.
     """
-    fresh = F.coalesce(F.exists(sale_dates(search), lambda d: d >= watermark), F.lit(False))
+    dates = sale_dates(search) if dates is None else dates
+    fresh = F.coalesce(F.exists(dates, lambda d: d >= watermark), F.lit(False))
     flagged = search.withColumn("_fresh", fresh)
     first_stale = flagged.where(~F.col("_fresh")).groupBy("district").agg(
         F.min(F.struct("page_no", "page_id")).alias("_stop"))

@@ -1,11 +1,14 @@
 """Incremental ingest of fetched pages as a Structured Streaming job.
 
-Fetched pages arrive as files. Each micro-batch is landed under its batch id
-(overwritten on replay, so landing is idempotent) and the stored listing table
-is recomputed from the stored rows and every page landed so far, then written
-as a new published snapshot. The refresh itself is a batch function of its
-inputs, so the stream's final table equals the batch result over all pages, and
-a restart resumes from the checkpoint without landing anything twice.
+Fetched pages arrive as files. Each micro-batch is parsed once: search pages
+become ``(url, district, page_no, links, sale dates)`` rows, listing pages
+become sale-event rows plus one fetch marker per page. The parsed rows are
+landed under the batch id (overwritten on replay, so landing is idempotent),
+and the stored listing table is recomputed from the stored rows and the parsed
+rows landed so far (never the raw pages again), then written as a new
+published snapshot. The refresh is a batch function of its inputs, so the
+stream's final table equals the batch result over all pages, and a restart
+resumes from the checkpoint without landing anything twice.
 """
 
 from __future__ import annotations
@@ -30,20 +33,18 @@ def page_path(link_col: str = "link"):
     return F.regexp_extract(F.col(link_col), "^[^-]*-(.*)$", 1)
 
 
-def refreshed_paths(pages: DataFrame, watermark: dt.date) -> DataFrame:
-    """Paths linked from fresh search pages that also have a successful listing fetch."""
-    search = P.latest_fetch(P.successful(pages, "search"))
-    parsed = P.parse_pages(search, P.SEARCH_RULES, keep=["page_id", "district", "page_no"])
-    kept = P.pages_until_stale(parsed, F.lit(watermark))
-    hrefs = kept.select(F.explode(P.search_hits(kept)).alias("path")).distinct()
-    listing_paths = P.successful(pages, "listing").select(P.url_path(F.col("url")).alias("path")).distinct()
-    return hrefs.join(listing_paths, "path", "left_semi")
+def parse_search(pages: DataFrame) -> DataFrame:
+    """Every successful search fetch as ``(page_id, url, district, page_no, fetched_at, links, dates)``."""
+    parsed = P.parse_pages(P.successful(pages, "search"), P.SEARCH_RULES,
+                           keep=["page_id", "url", "district", "page_no", "fetched_at"])
+    return parsed.select("page_id", "url", "district", "page_no", "fetched_at",
+                         P.search_hits(parsed).alias("links"), P.sale_dates(parsed).alias("dates"))
 
 
-def parsed_listing_rows(pages: DataFrame) -> DataFrame:
-    """Rows of the latest successful fetch of each listing page, in the stored layout, with ``path``."""
-    latest = P.latest_fetch(P.successful(pages, "listing"))
-    parsed = P.parse_pages(latest, P.LISTING_RULES, keep=["page_id", "url", "fetched_at"])
+def parse_listings(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Every successful listing fetch: its sale-event rows, and one fetch marker per page."""
+    listing = P.successful(pages, "listing")
+    parsed = P.parse_pages(listing, P.LISTING_RULES, keep=["page_id", "url", "fetched_at"])
     rec = P.listing_records(parsed)
     cols = []
     for c in LISTING_COLUMNS:
@@ -53,18 +54,41 @@ def parsed_listing_rows(pages: DataFrame) -> DataFrame:
             cols.append(F.col("fetched_at").alias("scraped_at"))
         else:
             cols.append(F.col(c))
-    return rec.select(*cols, "path")
-
-
-def refresh(stored: DataFrame, pages: DataFrame, watermark: dt.date) -> DataFrame:
-    """Stored rows of pages not refreshed (header lines removed) plus the refreshed pages' new rows."""
-    paths = refreshed_paths(pages, watermark)
+    rows = rec.select(*cols, "path", "page_id")
+    fetches = listing.select("page_id", "fetched_at", P.url_path(F.col("url")).alias("path"))
+    return rows, fetches
+
+
+def _latest(df: DataFrame, key: str) -> DataFrame:
+    latest = df.groupBy(key).agg(F.max_by("page_id", F.struct("fetched_at", "page_id")).alias("_latest"))
+    return df.join(latest.select(F.col("_latest").alias("page_id")), "page_id", "left_semi")
+
+
+def refresh_parsed(stored: DataFrame, search: DataFrame, rows: DataFrame, fetches: DataFrame,
+                   watermark: dt.date) -> DataFrame:
+    """The stored table after refreshing from parsed pages.
+
+    Refreshed paths are the links of fresh search pages (latest fetch per url,
+    cut at each district's first stale page) that also have a successful
+    listing fetch; their stored rows are replaced by the rows of the latest
+    fetch of the page (none if it has no events).
+    """
+    kept_pages = P.pages_until_stale(_latest(search, "url"), F.lit(watermark), F.col("dates"))
+    links = kept_pages.select(F.explode("links").alias("path")).distinct()
+    paths = links.join(fetches.select("path").distinct(), "path", "left_semi")
+    latest_fetch = _latest(fetches, "path").select("page_id")
+    new = rows.join(latest_fetch, "page_id", "left_semi").join(paths, "path", "left_semi").select(*LISTING_COLUMNS)
     kept = stored.where(~is_header()).withColumn("path", page_path()) \
         .join(paths, "path", "left_anti").select(*LISTING_COLUMNS)
-    new = parsed_listing_rows(pages).join(paths, "path", "left_semi").select(*LISTING_COLUMNS)
     return kept.unionByName(new)
 
 
+def refresh(stored: DataFrame, pages: DataFrame, watermark: dt.date) -> DataFrame:
+    """Batch form: the stored table after refreshing from all ``pages``."""
+    rows, fetches = parse_listings(pages)
+    return refresh_parsed(stored, parse_search(pages), rows, fetches, watermark)
+
+
 def incremental_ingest(spark: SparkSession, pages_folder: str, stored: DataFrame, watermark: dt.date, out: str,
                        checkpoint: str, file_glob: str = "fetched_pages.parquet",
                        max_files: int | None = None) -> SnapshotTable:
@@ -77,9 +101,16 @@ def incremental_ingest(spark: SparkSession, pages_folder: str, stored: DataFrame
     stream = reader.parquet(pages_folder)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{landing}/batch_id={batch_id}")
-        landed = spark.read.schema(FETCHED_PAGES_SCHEMA).parquet(landing)
-        table.write(refresh(stored, landed, watermark))
+        batch = batch.persist()
+        rows, fetches = parse_listings(batch)
+        parse_search(batch).write.mode("overwrite").parquet(f"{landing}/search/batch_id={batch_id}")
+        rows.write.mode("overwrite").parquet(f"{landing}/rows/batch_id={batch_id}")
+        fetches.write.mode("overwrite").parquet(f"{landing}/fetches/batch_id={batch_id}")
+        search = spark.read.parquet(f"{landing}/search").drop("batch_id")
+        landed_rows = spark.read.parquet(f"{landing}/rows").drop("batch_id")
+        landed_fetches = spark.read.parquet(f"{landing}/fetches").drop("batch_id")
+        batch.unpersist()
+        table.write(refresh_parsed(stored, search, landed_rows, landed_fetches, watermark))
 
     q = (stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
