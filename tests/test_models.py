@@ -1,4 +1,4 @@
-"""Models judged on held-out rows of the sf0.01 tables, and saved models reproduced."""
+"""Models scored on held-out rows of the sf0.01 tables, and saved models reproduced."""
 
 from pyspark.sql import functions as F
 
