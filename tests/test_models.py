@@ -53,3 +53,21 @@ def test_known_ages_exact_and_rounded_half_even(spark):
     out = {r.passenger_id: (r.age, r.imputed) for r in P.impute_ages(valid, n_trees=5).rows.collect()}
     assert out[0] == (28, False) and out[1] == (30, False) and out[4] == (2, False)
     assert out[2][1] is True and out[2][0] is not None
+
+
+def test_approximate_profile_quartiles_within_rank_tolerance(spark, sf001):
+    import bisect
+
+    from valora.jobs.reports import PROFILED_COLUMNS, profile_listing_columns_approx
+    from valora.sources.tables import read_table
+
+    rows = read_table(spark, sf001, "listing_rows").select(*PROFILED_COLUMNS).collect()
+    approx = {r["column"]: r for r in profile_listing_columns_approx(spark, sf001).collect()}
+    for c in PROFILED_COLUMNS:
+        values = sorted(float(r[c]) for r in rows if r[c] is not None)
+        n = len(values)
+        for name, p in (("q25", 0.25), ("q50", 0.5), ("q75", 0.75)):
+            v = approx[c][name]
+            lo, hi = bisect.bisect_left(values, v), bisect.bisect_right(values, v)
+            assert v in values
+            assert lo - 0.01 * n <= p * n <= hi + 0.01 * n, (c, name, v)
