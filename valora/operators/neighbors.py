@@ -101,21 +101,19 @@ def knn_classify(train: DataFrame, queries: DataFrame, features: list[str], k: i
         pending = spark.read.parquet(pending_path)
         final = r > cover
         top = _top_k(_candidates(pending, reduced, features, grid, r, id_col, label_col), k)
-        top_path = f"{work}/top_{step}"
-        top.write.mode("overwrite").parquet(top_path)
-        top = spark.read.parquet(top_path)
-        state = top.groupBy("_qid").agg(F.count(F.lit(1)).alias("_n"), F.max("_d2").alias("_far"))
-        done = state if final else state.where((F.col("_n") >= k) & (F.col("_far") <= F.lit(r * r)))
-        _vote(top.join(done.select("_qid"), "_qid", "left_semi")) \
-            .write.mode("overwrite").parquet(f"{work}/settled/step={step}")
+        per_query = Window.partitionBy("_qid")
+        settled = F.lit(True) if final else (
+            (F.count(F.lit(1)).over(per_query) >= k) & (F.max("_d2").over(per_query) <= F.lit(r * r)))
+        top.withColumn("_settled", settled).write.mode("overwrite").parquet(f"{work}/top/step={step}")
+        done = spark.read.parquet(f"{work}/top/step={step}").where("_settled").select(F.col("_qid").alias(id_col))
         step += 1
         pending_path = f"{work}/pending_{step}"
-        pending.join(done.select(F.col("_qid").alias(id_col)), id_col, "left_anti") \
-            .write.mode("overwrite").parquet(pending_path)
+        pending.join(done, id_col, "left_anti").write.mode("overwrite").parquet(pending_path)
         if final or spark.read.parquet(pending_path).limit(1).count() == 0:
             break
         r *= 4.0
-    result = spark.read.parquet(f"{work}/settled")
+    settled_rows = spark.read.parquet(f"{work}/top").where("_settled")
+    result = _vote(settled_rows)
     return result.select(F.col("_qid").alias(id_col), F.col("prediction").cast("int").alias("prediction"))
 
 
