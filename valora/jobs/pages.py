@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from valora.functions.parsing import parse_date, split_address, strip_ws
 from valora.operators import pages as P
 from valora.operators.cleaning import is_header
+from valora.operators.parallelism import spread_for_python
 from valora.operators.stats import high_watermark
 from valora.session import scratch_dir
 from valora.sources.snapshots import SnapshotTable
@@ -17,7 +18,7 @@ from valora.sources.tables import FETCHED_PAGES_SCHEMA, read_table
 
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "fetched_pages")
+    return spread_for_python(read_table(spark, data_dir, "fetched_pages"))
 
 
 def _listing_parsed(spark: SparkSession, data_dir: str, keep=None) -> DataFrame:
@@ -81,7 +82,8 @@ def parse_listing_pages(pages: DataFrame) -> DataFrame:
 
 def listing_page_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bulk job: parse listing pages (declared schema) and write the raw listing table."""
-    pages = spark.read.schema(FETCHED_PAGES_SCHEMA).parquet(f"{data_dir.rstrip('/')}/fetched_pages.parquet")
+    pages = spread_for_python(
+        spark.read.schema(FETCHED_PAGES_SCHEMA).parquet(f"{data_dir.rstrip('/')}/fetched_pages.parquet"))
     rows = parse_listing_pages(pages).drop("fetched_at")
     table = SnapshotTable(spark, scratch_dir(spark, "listing_page_parse"))
     return table.read(table.write(rows))

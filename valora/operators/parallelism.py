@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 
 
 def spread_for_python(df: DataFrame) -> DataFrame:
-    """Give a Python step at least one partition per core.
+    """Give a table feeding a Python step at least one partition per core.
 
-    Large inputs already have many partitions and pass unchanged; a small input
-    read as one split (one file, one row group) is spread by a round-robin
-    repartition so the Python work runs on every core.
+    Call it on a table as read (a scan), where the partition count is known
+    without running anything. Large inputs already have many partitions and pass
+    unchanged; a small input read as one split (one file, one row group) is
+    spread by a round-robin repartition so the Python work runs on every core.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:

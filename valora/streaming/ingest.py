@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from valora.operators import pages as P
 from valora.operators.cleaning import is_header
+from valora.operators.parallelism import spread_for_python
 from valora.sources.snapshots import SnapshotTable
 from valora.sources.tables import FETCHED_PAGES_SCHEMA, LISTING_COLUMNS
 
@@ -101,7 +102,7 @@ def incremental_ingest(spark: SparkSession, pages_folder: str, stored: DataFrame
     stream = reader.parquet(pages_folder)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = spread_for_python(batch).persist()
         rows, fetches = parse_listings(batch)
         parse_search(batch).write.mode("overwrite").parquet(f"{landing}/search/batch_id={batch_id}")
         rows.write.mode("overwrite").parquet(f"{landing}/rows/batch_id={batch_id}")
