@@ -17,7 +17,7 @@ predictions:
   tables of a folder and return the result DataFrame.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
 
 
 def _ship_code_with_tasks() -> None:
