@@ -70,7 +70,7 @@ def _start_radius(spread: dict, grid: list[str], n_train: int, k: int) -> float:
 
 def knn_classify(train: DataFrame, queries: DataFrame, features: list[str], k: int = 5, id_col: str = "id",
                  label_col: str = "label", radius: float | None = None, grid: list[str] | None = None,
-                 work_dir: str | None = None) -> DataFrame:
+                 work_dir: str | None = None, growth: float = 4.0) -> DataFrame:
     """Majority label of the ``k`` nearest training rows (Euclidean; distance ties by smaller id;
     vote ties by smaller label). Returns ``(id_col, prediction)`` for every query.
 
@@ -111,7 +111,7 @@ def knn_classify(train: DataFrame, queries: DataFrame, features: list[str], k: i
         pending.join(done, id_col, "left_anti").write.mode("overwrite").parquet(pending_path)
         if final or spark.read.parquet(pending_path).limit(1).count() == 0:
             break
-        r *= 4.0
+        r *= growth
     settled_rows = spark.read.parquet(f"{work}/top").where("_settled")
     result = _vote(settled_rows)
     return result.select(F.col("_qid").alias(id_col), F.col("prediction").cast("int").alias("prediction"))
