@@ -147,3 +147,51 @@ def test_token_labels_round_trip(spark, sf001):
     assert joined.where(F.col("text").isNull() | (F.col("text") != F.col("reference"))).count() == 0
     widths = decoded.groupBy(F.size("labels").alias("n")).count().count()
     assert widths >= 1
+
+
+def test_page_links_match_a_regex_scan_of_the_pages(spark, sf001):
+    import html as htmllib
+    import re
+
+    from valora.jobs.pages import page_links
+    from valora.sources.tables import read_table
+
+    pages = read_table(spark, sf001, "fetched_pages").where(F.col("html").isNotNull()).select("page_id", "html")
+    expected = []
+    tag = re.compile(r"<a\b([^>]*)>", re.I)
+    attr = re.compile(r'([a-zA-Z_:][-a-zA-Z0-9_:.]*)\s*=\s*("([^"]*)"|\'([^\']*)\'|([^\s>]+))')
+    for row in pages.collect():
+        body = re.sub(r"(?is)<script\b.*?</script>", "", row.html)
+        pos = 0
+        for m in tag.finditer(body):
+            attrs = {a.group(1).lower(): htmllib.unescape(a.group(3) or a.group(4) or a.group(5) or "")
+                     for a in attr.finditer(m.group(1))}
+            if "hit" in attrs.get("class", "").split() and "href" in attrs:
+                expected.append((row.page_id, pos, attrs["href"]))
+                pos += 1
+    got = sorted(tuple(r) for r in page_links(spark, sf001).collect())
+    assert got == sorted(expected)
+
+
+def test_page_addresses_match_a_regex_scan_of_the_pages(spark, sf001):
+    import html as htmllib
+    import re
+
+    from valora.jobs.pages import page_addresses
+    from valora.sources.tables import read_table
+
+    pages = read_table(spark, sf001, "fetched_pages").where(
+        (F.col("kind") == "listing") & (F.col("http_status") == 200) & F.col("html").isNotNull())
+    expected = {}
+    h1 = re.compile(r"<h1\b[^>]*class=\"([^\"]*)\"[^>]*>(.*?)</h1>", re.I | re.S)
+    for row in pages.select("page_id", "html").collect():
+        body = re.sub(r"(?is)<script\b.*?</script>", "", row.html)
+        for m in h1.finditer(body):
+            if "addr" in m.group(1).split():
+                text = htmllib.unescape(re.sub(r"<[^>]+>", "", m.group(2))).strip()
+                run = re.search(r"[0-9]+", text)
+                street = (text.replace(run.group(0), "") if run else text).replace("-", "").replace(" ", "")
+                expected[row.page_id] = (text, street, int(run.group(0)) if run else None)
+                break
+    got = {r.page_id: (r.address, r.street_name, r.number) for r in page_addresses(spark, sf001).collect()}
+    assert got == expected
