@@ -195,3 +195,37 @@ def test_page_addresses_match_a_regex_scan_of_the_pages(spark, sf001):
                 break
     got = {r.page_id: (r.address, r.street_name, r.number) for r in page_addresses(spark, sf001).collect()}
     assert got == expected
+
+
+def test_attribute_pairs_match_a_regex_scan_of_complete_pages(spark, sf001):
+    import html as htmllib
+    import re
+
+    from valora.jobs.pages import page_amounts
+    from valora.sources.tables import read_table
+
+    pages = read_table(spark, sf001, "fetched_pages").where(
+        (F.col("kind") == "listing") & (F.col("http_status") == 200) & F.col("html").isNotNull())
+    names = {"Utropspris", "Slutpris", "Sista bud", "Avgift", "Driftskostnad", "Kvadratmeterpris", "Prisutveckling"}
+    div = re.compile(r"<div\b[^>]*class=\"([^\"]*)\"[^>]*>", re.I)
+
+    def text(fragment):
+        return htmllib.unescape(re.sub(r"<[^>]+>", "", fragment)).strip()
+
+    expected, complete = set(), set()
+    for row in pages.select("page_id", "html").collect():
+        body = re.sub(r"(?is)<script\b.*?</script>", "", row.html)
+        if "</html>" not in body or body.count("<div") != body.count("</div>"):
+            continue
+        start = next((m for m in div.finditer(body) if "attrs" in m.group(1).split()), None)
+        if start is None:
+            continue
+        complete.add(row.page_id)
+        rest = body[start.end():]
+        pairs = re.findall(r"<div class=\"k\">(.*?)</div>\s*<div class=\"v\">(.*?)</div>", rest.split('class="hist"')[0],
+                           re.S)
+        for pos, (k, v) in enumerate(pairs):
+            if text(k) in names:
+                expected.add((row.page_id, pos, text(k), text(v)))
+    got = {(r.page_id, r.pos, r.name, r.value) for r in page_amounts(spark, sf001).collect() if r.page_id in complete}
+    assert len(expected) > 100 and got == expected
