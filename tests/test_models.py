@@ -71,3 +71,15 @@ def test_approximate_profile_quartiles_within_rank_tolerance(spark, sf001):
             lo, hi = bisect.bisect_left(values, v), bisect.bisect_right(values, v)
             assert v in values
             assert lo - 0.01 * n <= p * n <= hi + 0.01 * n, (c, name, v)
+
+
+def test_batch_scoring_rerun_appends_nothing(spark, sf0001, tmp_path):
+    import datetime as dt
+
+    run = dt.datetime(2025, 2, 1, tzinfo=dt.timezone.utc)
+    log = str(tmp_path / "log")
+    first = J.score_passengers(spark, sf0001, run, log)
+    n = first.count()
+    again = J.score_passengers(spark, sf0001, run, log)
+    assert n > 0 and again.count() == 0
+    assert first.select("subject_id").distinct().count() == n
