@@ -34,3 +34,12 @@ def test_filters_reach_the_scan(spark, sf001):
     plan = plan_text(df)
     assert "PushedFilters: [IsNotNull(link), Not(EqualTo(link,link))]" in plan
     assert "ReadSchema: struct<link:string,agency:string>" in plan
+
+
+def test_global_positions_gather_at_most_one_bucket_per_task(spark, sf001):
+    from valora.operators.positions import with_global_position
+
+    stored = read_table(spark, sf001, "stored_features").select("feature_id")
+    positioned, n = with_global_position(stored, ["feature_id"], rows_per_bucket=100)
+    assert "SinglePartition" not in plan_text(positioned)
+    assert positioned.select("pos").distinct().count() == n

@@ -5,7 +5,8 @@ partition. Instead rows are assigned to range buckets by sampled cut points, eac
 bucket is counted (a tiny aggregate), the bucket offsets are computed on the
 driver from those counts (one number per bucket) and rows are numbered within
 their bucket. Work per task is bounded by the bucket size; only the
-bucket-count table reaches the driver.
+bucket-count table reaches the driver. A table smaller than one bucket
+(``ROWS_PER_BUCKET`` rows) is numbered in a single task.
 """
 
 from __future__ import annotations
