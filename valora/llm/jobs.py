@@ -5,11 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from valora.llm import chat, sharding
-from valora.llm.storage import stored
+from valora.llm import chat, mixing, sharding
+from valora.llm.storage import small_table, stored
 from valora.sources.tables import read_table
 
 SHARDS = 8
+# The mix holds half as many words again as the corpus; no source is read more than twice.
+MIX_SHARE, MIX_PASSES = 1.5, 2
+
+
+def source_weights(names: list) -> dict:
+    """Weights 3, 1, 2, repeating over the sorted sources."""
+    return {name: (3, 1, 2)[i % 3] for i, name in enumerate(names)}
+
+
+def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that the mix takes from every document, with the size and the target of its source."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
+    mixed, sizes, targets = mixing.mix_sources(docs, source_weights, MIX_SHARE, MIX_PASSES)
+    table = small_table(spark, [(s, int(sizes[s]), float(targets[s])) for s in sizes],
+                        "_source string, source_size long, target double")
+    # One row per source.
+    return mixed.join(F.broadcast(table), F.col("source").eqNullSafe(F.col("_source"))).select(
+        "doc_id", F.col("n_words").alias("size"), "source_size", "target",
+        (F.size("taken_for") * F.col("n_words")).alias("taken"), "source")
 
 
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
