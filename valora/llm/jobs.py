@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from valora.llm import chat, mixing, sharding
+from valora.llm import chat, decontamination, mixing, quality, sharding
 from valora.llm.storage import small_table, stored
 from valora.sources.tables import read_table
 
@@ -54,3 +54,37 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
         "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(written, 256).alias("turns_sha256"),
         F.length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"),
         "formatted_chars")
+
+
+def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document stems from benchmark items, and from which."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = decontamination.with_benchmark_hits(docs, read_table(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", decontamination.n_hit(F.col("hits")).alias("n_hit"),
+        F.size("hit_items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("hit_items", ","), 256).alias("items_sha256"),
+        decontamination.is_contaminated(F.col("hits"), F.col("n_words")).alias("contaminated"), "hits", "hit_items")
+
+
+def learned_quality(spark: SparkSession, data_dir: str) -> quality.TextClassifier:
+    """A classifier of ``labels.quality``; a fifth of the labels, chosen by a checksum of the id, is left for testing."""
+    labels = read_table(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label"))
+    return quality.train_classifier(read_table(spark, data_dir, "documents"), labels.where(~in_fold(5)))
+
+
+def in_fold(folds: int) -> Column:
+    """Whether a document is held out: one in ``folds`` by a checksum of its id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == 0, F.lit(False))
+
+
+# A document is good enough from this score on.
+GOOD_SCORE = 0.3
+
+
+def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score and predicted label of every document."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    scored = quality.with_quality_score(docs, learned_quality(spark, data_dir))
+    return scored.select("doc_id", in_fold(5).alias("held_out"), "score",
+                         (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
