@@ -122,27 +122,26 @@ def labelled_features(labelled: DataFrame, bits: int) -> pd.DataFrame:
     return found.toArrow().to_pandas().sort_values("doc_id")
 
 
-def fit(examples: pd.DataFrame, bits: int, dim: int = 8, epochs: int = 5, rate: float = 3.0, seed: int = 0) -> TextClassifier:
-    """Learn vectors and softmax weights by stochastic gradient descent, one text at a time."""
+def fit(examples: pd.DataFrame, bits: int, dim: int = 8, updates: int = 15_000, rate: float = 3.0, seed: int = 0) -> TextClassifier:
+    """Learn vectors and softmax weights by stochastic gradient descent: ``updates`` steps, one text each."""
     rng = np.random.default_rng(seed)
     vectors = rng.uniform(-1 / dim, 1 / dim, (1 << bits, dim)).astype(np.float32)
     softmax, bias = rng.uniform(-0.5, 0.5, (dim, 2)).astype(np.float32), np.zeros(2, dtype=np.float32)
     labels, ids, shares = examples["label"].to_numpy(), examples["ids"].to_numpy(), examples["shares"].to_numpy()
-    steps_left = steps_all = max(epochs * len(labels), 1)
-    for _ in range(epochs):
-        for i in rng.permutation(len(labels)):
-            step = rate * steps_left / steps_all
-            steps_left -= 1
-            rows = vectors[ids[i]]
-            hidden = shares[i] @ rows if len(ids[i]) else np.zeros(dim, np.float32)
-            odds = hidden @ softmax + bias
-            error = np.exp(odds - odds.max())
-            error /= error.sum()
-            error[labels[i]] -= 1
-            back = softmax @ error
-            softmax -= 0.02 * step * np.outer(hidden, error)
-            bias -= 0.001 * step * error
-            vectors[ids[i]] = rows - step * np.outer(shares[i], back)
+    passes = -(-updates // len(labels)) if len(labels) else 0
+    order = np.concatenate([rng.permutation(len(labels)) for _ in range(passes)])[:updates] if passes else ()
+    for done, i in enumerate(order):
+        step = rate * (1 - done / updates)
+        rows = vectors[ids[i]]
+        hidden = shares[i] @ rows if len(ids[i]) else np.zeros(dim, np.float32)
+        odds = hidden @ softmax + bias
+        error = np.exp(odds - odds.max())
+        error /= error.sum()
+        error[labels[i]] -= 1
+        back = softmax @ error
+        softmax -= 0.02 * step * np.outer(hidden, error)
+        bias -= 0.001 * step * error
+        vectors[ids[i]] = rows - step * np.outer(shares[i], back)
     return TextClassifier(bits, vectors @ (softmax[:, 1] - softmax[:, 0]), float(bias[1] - bias[0]))
 
 
