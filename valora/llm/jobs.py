@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from valora.llm import chat, decontamination, mixing, quality, sharding
+from valora.llm import chat, decontamination, mixing, pagetext, quality, sharding
 from valora.llm.storage import small_table, stored
 from valora.sources.tables import read_table
 
@@ -88,3 +88,9 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = quality.with_quality_score(docs, learned_quality(spark, data_dir))
     return scored.select("doc_id", in_fold(5).alias("held_out"), "score",
                          (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
+
+
+def extract_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page, and its length in characters."""
+    return pagetext.with_main_text(read_table(spark, data_dir, "pages").select("page_id", "url", "html")) \
+        .select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
