@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from valora.llm import chat, decontamination, mixing, pagetext, quality, sharding
+from valora.llm import chat, decontamination, mixing, pagetext, quality, sharding, vectorsearch
 from valora.llm.storage import small_table, stored
 from valora.sources.tables import read_table
 
@@ -94,3 +94,14 @@ def extract_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page, and its length in characters."""
     return pagetext.with_main_text(read_table(spark, data_dir, "pages").select("page_id", "url", "html")) \
         .select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def find_similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 best matches of every 20th embedding among all others, on a grid of 1/64.
+
+    An embedding that is null or holds a null or non-finite component takes no part.
+    """
+    finite = "embedding is not null and not exists(embedding, x -> x is null or isnan(x) or abs(x) = double('infinity'))"
+    grid = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64).cast("int"))
+    vectors = read_table(spark, data_dir, "embeddings").where(finite).select("vec_id", grid.alias("vector"))
+    return vectorsearch.top_matches(vectors, F.col("vec_id") % 20 == 0, k=20)
