@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from valora.llm import chat, decontamination, mixing, pagetext, quality, sharding, vectorsearch
+from valora.llm import chat, decontamination, mixing, neardup, pagetext, quality, sharding, vectorsearch
 from valora.llm.storage import small_table, stored
 from valora.sources.tables import read_table
 
@@ -105,3 +105,9 @@ def find_similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     grid = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64).cast("int"))
     vectors = read_table(spark, data_dir, "embeddings").where(finite).select("vec_id", grid.alias("vector"))
     return vectorsearch.top_matches(vectors, F.col("vec_id") % 20 == 0, k=20)
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate component of every document, and whether the document stands for it."""
+    return neardup.near_duplicates(read_table(spark, data_dir, "documents")) \
+        .select("doc_id", "n_shingles", "component_id", "kept")
