@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from valora.llm import chat, decontamination, mixing, neardup, pagetext, quality, sharding, vectorsearch
+from valora.llm import chat, decontamination, mixing, neardup, pagetext, quality, repeatedlines, sharding, suffixmodel, vectorsearch
 from valora.llm.storage import small_table, stored
 from valora.sources.tables import read_table
 
@@ -111,3 +111,16 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate component of every document, and whether the document stands for it."""
     return neardup.near_duplicates(read_table(spark, data_dir, "documents")) \
         .select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def score_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every document by a model of nine tenths of them, beside a unigram base."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", in_fold(10).alias("held_out"), "text")
+    return suffixmodel.score_texts(docs, ~F.col("held_out"))
+
+
+def remove_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the runs of lines that an earlier document has, and the numbers of those lines."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return repeatedlines.delete_repeated_lines(docs).select(
+        "doc_id", "n_lines", F.size("deleted").alias("n_deleted"), "deleted", "text")
