@@ -187,8 +187,8 @@ def _set_step(words: int):
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75, text: str = "text") -> DataFrame:
     """Components of near-duplicate documents.
 
-    Returns ``doc_id``, ``row`` (a hash of id and text), ``n_shingles``, ``component_id`` and ``kept`` for
-    every row. Two documents are linked if their sets of ``words``-word shingles share ``percent`` percent
+    Returns ``doc_id``, ``row`` (a hash of id and text), ``n_shingles``, ``component`` (its number, null without
+    shingles), ``component_id`` and ``kept`` for every row. Two documents are linked if their sets of ``words``-word shingles share ``percent`` percent
     of their union; ``component_id`` is the smallest ``doc_id`` that links reach, and ``kept`` marks
     the document that has it.
 
@@ -229,8 +229,23 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75, text: st
     smallest = classes.select("digest", "doc_id").join(linked, "digest", "left") \
         .withColumn("label", F.coalesce("label", "digest"))
     components = smallest.join(smallest.groupBy("label").agg(F.min("doc_id").alias("component_id")), "label") \
-        .select("digest", "component_id")
+        .select("digest", F.col("label").alias("component"), "component_id")
     found = signed.select("doc_id", "row", "n_shingles", "digest").join(components, "digest", "left") \
         .withColumn("component_id", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")))
-    return found.select("doc_id", "row", "n_shingles", "component_id",
+    return found.select("doc_id", "row", "n_shingles", "component", "component_id",
                         F.coalesce(F.col("doc_id") == F.col("component_id"), F.col("component_id").isNull()).alias("kept"))
+
+
+def one_of_each(docs: DataFrame, words: int = 5, percent: int = 75, text: str = "text") -> DataFrame:
+    """The documents that stand for their near-duplicate component, each once, with all their columns.
+
+    That is the row with the smallest ``doc_id``, then hash of id and text. Documents without words all stay, but a
+    row repeating another's id and text goes.
+    """
+    found = near_duplicates(docs, words, percent, text)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnumbered"), "doc_id", "row"))
+    stay = found.where("component is not null").groupBy("component").agg(first.alias("first")).select("first.row") \
+        .unionByName(found.where("component is null").select("row").distinct())
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    return docs.select(F.xxhash64("doc_id", text).alias("row"), F.struct(*columns).alias("doc")).join(stay, "row") \
+        .groupBy("row").agg(F.min("doc").alias("doc")).select("doc.*")
