@@ -16,7 +16,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,9 +27,9 @@ SPACE, END = 0x20, 0x0A  # white space never stands inside a word
 # A context needs this share of all bytes, so at most DEPTH / LEAST_SHARE of them reach the Spark driver.
 LEAST_SHARE = 2e-6
 # Log-likelihood that a context must gain on the texts it was seen in, in nats.
-LEAST_GAIN = 10.0
-# Weight of the shorter context's distribution, in observations.
-PRIOR = 40.0
+LEAST_GAIN = 5.0
+# Weight of the shorter context's distribution, in observations per different byte seen after the context.
+PRIOR = 4.0
 # Words with this share of all tokens are scored from a table that goes to all tasks (at most
 # 1 / COMMON_SHARE words); the counts of the others are joined.
 COMMON_SHARE = 5e-7
@@ -61,23 +60,46 @@ def symbols(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return np.concatenate((lead, low[keep])), counts[keep], starts
 
 
+class _Tally:
+    """Counts of 64-bit keys. New keys are merged in when they have grown to ``room``, so memory stays small."""
+
+    def __init__(self, room: int = 1 << 20):
+        self.room, self.waiting = room, 0
+        self.parts: list[tuple[np.ndarray, np.ndarray]] = []
+
+    def add(self, keys: np.ndarray) -> None:
+        self.parts.append(np.unique(keys, return_counts=True))
+        self.waiting += len(self.parts[-1][0])
+        if self.waiting > self.room:
+            self.merge()
+
+    def merge(self) -> tuple[np.ndarray, np.ndarray]:
+        """All keys so far, sorted, and their counts."""
+        keys = np.concatenate([k for k, _ in self.parts] or [np.zeros(0, np.uint64)])
+        counts = np.concatenate([n for _, n in self.parts] or [np.zeros(0, np.int64)])
+        order = np.argsort(keys)
+        keys, counts = keys[order], counts[order]
+        first = np.flatnonzero(np.concatenate((np.ones(min(len(keys), 1), bool), keys[1:] != keys[:-1])))
+        self.parts, self.waiting = [(keys[first], np.add.reduceat(counts, first) if len(first) else counts)], 0
+        return self.parts[0]
+
+
 def _count_step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of words, of DEPTH + 1 bytes in a row, and of texts."""
     hasher = WordHasher()
     for batch in batches:
         data, offsets = byte_view(batch["_text"])
-        words, grams = [], []
+        words, grams = _Tally(), _Tally()
         for i, j in steps(offsets):
-            words.append(hasher(data, offsets[i:j + 1])[0])
+            words.add(hasher(data, offsets[i:j + 1])[0])
             stream, counts, _ = symbols(data, offsets[i:j + 1])
             code = np.zeros(len(stream) - DEPTH, dtype=np.uint64)
             for k in range(DEPTH + 1):
-                code = (code << np.uint64(8)) | stream[k:len(stream) - DEPTH + k]
-            grams.append(code[counts])
-        found = [(WORD, *np.unique(np.concatenate(words or [np.zeros(0, np.uint64)]), return_counts=True)),
-                 (GRAM, *np.unique(np.concatenate(grams or [np.zeros(0, np.uint64)]), return_counts=True)),
-                 (TEXTS, np.zeros(1, np.uint64), np.array([len(batch)]))]
-        for kind, keys, n in found:
+                code <<= np.uint64(8)
+                code |= stream[k:len(stream) - DEPTH + k]
+            grams.add(code[counts])
+        for kind, (keys, n) in ((WORD, words.merge()), (GRAM, grams.merge()),
+                                (TEXTS, (np.zeros(1, np.uint64), np.array([len(batch)])))):
             yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), kind, np.int32)), pa.array(keys.view(np.int64)),
                                               pa.array(n.astype(np.int64))], names=["kind", "key", "n"])
 
@@ -141,7 +163,8 @@ def build_automaton(contexts: list[tuple[np.ndarray, np.ndarray, tuple]]) -> Suf
         counts[row, column[byte]] = n
         share = counts / np.maximum(totals, 1)[:, None]
         gain = (counts * np.log(np.where(counts > 0, share / before, 1))).sum(axis=1)
-        chance.append((counts + PRIOR * before) / (totals + PRIOR)[:, None])
+        weight = PRIOR * np.bincount(row, minlength=len(codes))
+        chance.append((counts + weight[:, None] * before) / (totals + weight)[:, None])
         kept.append(gain >= LEAST_GAIN)
     # A kept context needs its suffix in the tree, and its beginning as the state to come from.
     for depth in range(DEPTH, 1, -1):
@@ -163,24 +186,25 @@ def build_automaton(contexts: list[tuple[np.ndarray, np.ndarray, tuple]]) -> Suf
 
 
 def frequent_contexts(counts: DataFrame) -> list[tuple]:
-    """Per depth, the contexts frequent enough to be kept, for :func:`build_automaton`."""
-    grams = counts.where(F.col("kind") == GRAM)
-    total = grams.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n")).head().n
-    cuts = F.array(*[F.struct(F.lit(d).alias("depth"), F.shiftright("key", 8).bitwiseAND(F.lit((1 << 8 * d) - 1)).alias("context"))
-                     for d in range(DEPTH + 1)])
-    found = grams.select(F.explode(cuts).alias("c"), F.col("key").bitwiseAND(F.lit(255)).cast("int").alias("byte"), "n") \
-        .groupBy("c.depth", "c.context", "byte").agg(F.sum("n").alias("n")) \
-        .groupBy("depth", "context").agg(F.sum("n").alias("total"), F.collect_list(F.struct("byte", "n")).alias("next")) \
-        .where(F.col("total") >= LEAST_SHARE * total).toArrow()
+    """Per depth, the contexts frequent enough to be kept, for :func:`build_automaton`.
+
+    Counts of shorter contexts are summed from those of the next longer ones.
+    """
+    level = counts.where(F.col("kind") == GRAM).select(
+        F.shiftright("key", 8).alias("context"), F.col("key").bitwiseAND(F.lit(255)).cast("int").alias("byte"), "n")
+    total = level.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n")).head().n
     out = []
-    for depth in range(DEPTH + 1):
-        part = found.filter(pc.equal(found["depth"], depth)).sort_by("context").combine_chunks()
-        lists = part["next"].combine_chunks()
-        row = np.repeat(np.arange(len(part)), pc.list_value_length(lists).to_numpy(zero_copy_only=False))
-        pairs = lists.flatten()
-        out.append((part["context"].to_numpy(), part["total"].to_numpy(),
-                    (row, pairs.field("byte").to_numpy(), pairs.field("n").to_numpy())))
-    return out
+    for depth in range(DEPTH, -1, -1):
+        if depth < DEPTH:
+            level = stored(level.groupBy(F.col("context").bitwiseAND(F.lit((1 << 8 * depth) - 1)).alias("context"), "byte")
+                           .agg(F.sum("n").alias("n")), "contexts")
+        frequent = level.groupBy("context").agg(F.sum("n").alias("total")).where(F.col("total") >= LEAST_SHARE * total)
+        found = level.join(frequent, "context").select("context", "total", "byte", "n").toArrow().sort_by(
+            [("context", "ascending"), ("byte", "ascending")])
+        context, byte, n, totals = (found[c].to_numpy() for c in ("context", "byte", "n", "total"))
+        codes, first, row = np.unique(context, return_index=True, return_inverse=True)
+        out.append((codes, totals[first], (row, byte, n)))
+    return out[::-1]
 
 
 @dataclass
