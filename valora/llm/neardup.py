@@ -31,8 +31,8 @@ BITS = 4
 # Estimated similarity that makes two classes neighbours. The estimate's standard deviation is 0.04
 # at most, so linked classes (0.75 or more) always pass.
 NEAR = 0.5
-# Shingles of a neighbourhood compared by one task at once, about.
-BLOCK_SHINGLES = 200_000
+# A neighbourhood with more sets or shingles than this is compared block by block (about).
+BLOCK_SETS, BLOCK_SHINGLES = 200, 1_000_000
 
 _SEEDS = np.random.default_rng(20_240_601).integers(1, 1 << 32, (2, MINIMA), dtype=np.uint32)
 _FACTORS, _SHIFTS = _SEEDS[0] | np.uint32(1), _SEEDS[1]
@@ -216,7 +216,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75, text: st
     around = connected_components(near).withColumnRenamed("node", "digest")
 
     grouped = around.join(classes.select("digest", "row", "n_shingles"), "digest")
-    volumes = grouped.groupBy("label").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    volumes = grouped.groupBy("label").agg(F.greatest(
+        F.ceil(F.count(F.lit(1)) / BLOCK_SETS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
     wanted = grouped.join(volumes, "label").select("row", "label", "digest", "blocks")
     block, other = F.pmod(F.hash("digest"), F.col("blocks")), F.col("other")
     sets = source.join(wanted, "row").select("label", "digest", "blocks", "_text").mapInArrow(
