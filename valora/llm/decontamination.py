@@ -130,13 +130,13 @@ def _joined(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def _reader(items: list[tuple[str, bytes]], window: int):
+def _reader(items: list[tuple[str, bytes]], window: int, column: str):
     """The Arrow step that adds the hits of some items to those found before."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = ItemAutomaton([normal_words(text) for _, text in items], window)
         for batch in batches:
             n_words, hits, names = [], [], []
-            for text, spans, before in zip(batch["_text"], batch["_hits"], batch["_items"]):
+            for text, spans, before in zip(batch[column].cast(pa.binary()), batch["_hits"], batch["_items"]):
                 words = normal_words(text.as_py())
                 new, found = automaton.read(words)
                 if new:
@@ -165,14 +165,14 @@ def with_benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 13,
     table gives no hits. Columns named like the new ones are replaced.
     """
     found = docs.drop("n_words", "hits", "hit_items").withColumns({
-        "_text": F.col(text).cast("binary"), "_n_words": F.lit(0).cast("long"),
+        "_n_words": F.lit(0).cast("long"),
         "_hits": F.array().cast("array<struct<begin: int, end: int>>"), "_items": F.array().cast("array<string>")})
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("null")), F.col("text").cast("binary")) \
         .where(F.col("text").isNotNull()).distinct()
     # Without items one pass still counts the words.
     for part in [*batched((tuple(r) for r in items.toLocalIterator()), items_per_pass)] or [()]:
-        found = found.mapInArrow(_reader([(name, bytes(words)) for name, words in part], window), found.schema)
-    return found.drop("_text").withColumnsRenamed({"_n_words": "n_words", "_hits": "hits", "_items": "hit_items"})
+        found = found.mapInArrow(_reader([(name, bytes(words)) for name, words in part], window, text), found.schema)
+    return found.withColumnsRenamed({"_n_words": "n_words", "_hits": "hits", "_items": "hit_items"})
 
 
 def n_hit(hits: Column) -> Column:

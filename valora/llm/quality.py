@@ -161,9 +161,9 @@ def with_quality_score(docs: DataFrame, classifier: TextClassifier, text: str =
     """
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            made = pa.array(classifier.scores(batch["_text"]), pa.float64())
+            made = pa.array(classifier.scores(batch[text]), pa.float64())
             yield pa.RecordBatch.from_arrays(
                 [made if f.name == "score" else batch[f.name] for f in batch.schema], schema=batch.schema)
 
-    prepared = docs.drop("score").withColumns({"_text": F.col(text).cast("binary"), "score": F.lit(0.0)})
-    return prepared.mapInArrow(score, prepared.schema).drop("_text")
+    prepared = docs.drop("score").withColumn("score", F.lit(0.0))
+    return prepared.mapInArrow(score, prepared.schema)
