@@ -38,3 +38,8 @@ def sf001():
 @pytest.fixture(scope="session")
 def sf0001():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def sf01():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")

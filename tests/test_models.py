@@ -32,15 +32,42 @@ def test_approximate_knn_agrees_with_exact(spark, sf001):
 
 
 def test_gbt_beats_mean_predictor_and_reloads(spark, sf001, tmp_path):
-    train, test = price._train_test(spark, sf001)
-    model = M.price_pipeline("gbt", price.DEFAULT_PARAMS).fit(train)
-    mean = train.agg(F.avg("price")).first()[0]
-    assert M.rmse(model.transform(test)) <= 0.9 * M.rmse(test.withColumn("prediction", F.lit(mean)))
-    reg = M.ModelRegistry(spark, str(tmp_path / "models"))
-    version = reg.register("price", model, "gbt", {"rmse": 1.0}, "x:double")
-    before = model.transform(test).select("feature_id", F.col("prediction").alias("p"))
-    after = reg.load("price", version).transform(test).select("feature_id", F.col("prediction").alias("p"))
-    assert before.exceptAll(after).count() == 0 and reg.latest_version("price") == version == 1
+    with price.train_and_test(spark, sf001) as (train, test):
+        model = M.price_pipeline("gbt", price.DEFAULT_PARAMS).fit(train)
+        mean = train.agg(F.avg("price")).first()[0]
+        assert M.rmse(model.transform(test)) <= 0.9 * M.rmse(test.withColumn("prediction", F.lit(mean)))
+        reg = M.ModelRegistry(spark, str(tmp_path / "models"))
+        version = reg.register("price", model, "gbt", {"rmse": 1.0}, "x:double")
+        before = model.transform(test).select("feature_id", F.col("prediction").alias("p"))
+        after = reg.load("price", version).transform(test).select("feature_id", F.col("prediction").alias("p"))
+        assert before.exceptAll(after).count() == 0 and reg.latest_version("price") == version == 1
+
+
+def test_registered_stack_predicts_with_its_reported_error(spark, sf001):
+    rows = {r.model: r for r in price.train_stacked_model(spark, sf001).collect()}
+    best = next(r for r in rows.values() if r.best)
+    loaded = price.registry(spark, sf001).load("price_stack", best.version)
+    with price.train_and_test(spark, sf001) as (_, test):
+        assert abs(M.rmse(loaded.transform(test)) - best.rmse) < 1e-12
+    assert best.rmse == min(r.rmse for r in rows.values())
+
+
+def test_fit_does_not_depend_on_input_partitions(spark, sf01):
+    from valora.jobs.reports import ordered_split
+    from valora.operators.positions import fixed_layout
+    from valora.sources.tables import read_table
+
+    stored = read_table(spark, sf01, "stored_features")
+    copies = [stored.withColumn("feature_id", F.col("feature_id") + i * 1_000_000) for i in range(2)]
+    rows = copies[0].unionByName(copies[1])
+    assert rows.count() > 10_000
+    predictions = []
+    for parts in (1, 7):
+        train = fixed_layout(ordered_split(rows.repartition(parts), "feature_id"), "feature_id")
+        assert train.rdd.getNumPartitions() > 1
+        model = M.price_pipeline("gbt", M.TreeParams(n_trees=3, max_depth=3)).fit(train)
+        predictions.append({r.feature_id: r.prediction for r in model.transform(stored).collect()})
+    assert predictions[0] == predictions[1]
 
 
 def test_known_ages_exact_and_rounded_half_even(spark):

@@ -36,10 +36,12 @@ def test_filters_reach_the_scan(spark, sf001):
     assert "ReadSchema: struct<link:string,agency:string>" in plan
 
 
-def test_global_positions_gather_at_most_one_bucket_per_task(spark, sf001):
+def test_global_positions_spread_rows_over_slices(spark, sf001):
     from valora.operators.positions import with_global_position
 
     stored = read_table(spark, sf001, "stored_features").select("feature_id")
-    positioned, n = with_global_position(stored, ["feature_id"], rows_per_bucket=100)
+    positioned, n = with_global_position(stored, ["feature_id"])
     assert "SinglePartition" not in plan_text(positioned)
+    files = [f.rsplit("-c000", 1)[0] for f in positioned.inputFiles()]
+    assert len(set(files)) > 1
     assert positioned.select("pos").distinct().count() == n

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import hashlib
-import os
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from valora import __version__
 from valora.functions.scaling import format_kronor
 from valora.jobs.reports import ordered_split, top_agencies
 from valora.operators import models as M
+from valora.operators.positions import fixed_layout
 from valora.operators.stats import regression_metrics
 from valora.plans import valuation as V
 from valora.session import checkpoint_root, scratch_dir
@@ -27,7 +30,9 @@ BASE_LEARNERS = ["gbt", "forest", "linear"]
 
 def registry(spark: SparkSession, data_dir: str) -> M.ModelRegistry:
     """The model registry of one data folder and library version, under the shared checkpoint root."""
-    key = hashlib.md5(f"{os.path.abspath(data_dir)}|{__version__}".encode()).hexdigest()[:12]
+    folder = spark._jvm.org.apache.hadoop.fs.Path(data_dir)
+    address = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(folder).toString()
+    key = hashlib.md5(f"{address}|{__version__}".encode()).hexdigest()[:12]
     return M.ModelRegistry(spark, f"{checkpoint_root(spark)}/valora/models/{key}")
 
 
@@ -36,23 +41,27 @@ def split_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return ordered_split(stored, "feature_id")
 
 
-def _train_test(spark: SparkSession, data_dir: str):
-    split = split_features(spark, data_dir).cache()
-    return split.where(F.col("split") == "train"), split.where(F.col("split") == "test")
+@contextmanager
+def train_and_test(spark: SparkSession, data_dir: str) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Train and test rows, cached while the block runs, in a layout that depends on the rows alone."""
+    split = fixed_layout(split_features(spark, data_dir), "feature_id").persist()
+    try:
+        yield split.where(F.col("split") == "train"), split.where(F.col("split") == "test")
+    finally:
+        split.unpersist()
 
 
 def gbt_predictions(spark: SparkSession, data_dir: str, params: M.TreeParams = DEFAULT_PARAMS) -> DataFrame:
     """Boosted trees on the train rows; one scaled-price prediction per test row."""
-    train, test = _train_test(spark, data_dir)
-    model = M.price_pipeline("gbt", params).fit(train)
-    return model.transform(test).select("feature_id", "prediction")
+    with train_and_test(spark, data_dir) as (train, test):
+        model = M.price_pipeline("gbt", params).fit(train)
+        return model.transform(test).select("feature_id", "prediction")
 
 
 def grid_scores(spark: SparkSession, data_dir: str, grid=None) -> DataFrame:
     """Mean cross-validated R² and rank of each grid point (best refit on all train rows)."""
-    train, _ = _train_test(spark, data_dir)
-    scores, _ = M.grid_search(train, grid or DEFAULT_GRID)
-    return scores
+    with train_and_test(spark, data_dir) as (train, _):
+        return M.grid_search(train, grid or DEFAULT_GRID)[0]
 
 
 def _test_metrics(predictions: DataFrame) -> dict:
@@ -62,32 +71,29 @@ def _test_metrics(predictions: DataFrame) -> dict:
 
 def train_price_model(spark: SparkSession, data_dir: str, grid=None) -> DataFrame:
     """Split, tune, evaluate on the held-out tail and register ``price_gbt``."""
-    train, test = _train_test(spark, data_dir)
-    _, best = M.grid_search(train, grid or DEFAULT_GRID)
-    metrics = _test_metrics(best.transform(test))
-    reg = registry(spark, data_dir)
-    schema = M.input_schema(train, M.NUMERIC_FEATURES + M.CATEGORICAL_FEATURES)
-    version = reg.register("price_gbt", best, "gbt", metrics, schema)
-    n_train, n_test = train.count(), test.count()
+    with train_and_test(spark, data_dir) as (train, test):
+        _, best = M.grid_search(train, grid or DEFAULT_GRID)
+        metrics = _test_metrics(best.transform(test))
+        schema = M.input_schema(train, M.NUMERIC_FEATURES + M.CATEGORICAL_FEATURES)
+        version = registry(spark, data_dir).register("price_gbt", best, "gbt", metrics, schema)
+        n_train, n_test = train.count(), test.count()
     return spark.createDataFrame(
         [("price_gbt", version, n_train, n_test, metrics["mae"], metrics["mape"], metrics["r2"], metrics["rmse"])],
         "model STRING, version INT, n_train BIGINT, n_test BIGINT, mae DOUBLE, mape DOUBLE, r2 DOUBLE, rmse DOUBLE")
 
 
-def _stack(spark: SparkSession, data_dir: str, params: M.TreeParams = DEFAULT_PARAMS):
-    train, test = _train_test(spark, data_dir)
-    oof = M.out_of_fold(train, BASE_LEARNERS, params, "feature_id")
-    stacker = M.stack_model(oof, BASE_LEARNERS)
+def fit_stack(train: DataFrame, params: M.TreeParams = DEFAULT_PARAMS) -> tuple[dict, PipelineModel]:
+    """The base learners fitted on all train rows, and the stack of them as one model."""
+    combiner = M.stack_model(M.out_of_fold(train, BASE_LEARNERS, params, "feature_id"), BASE_LEARNERS)
     with ThreadPoolExecutor(max_workers=len(BASE_LEARNERS)) as pool:
         fitted = list(pool.map(lambda kind: M.price_pipeline(kind, params).fit(train), BASE_LEARNERS))
-    bases, test_preds = dict(zip(BASE_LEARNERS, fitted)), test.select("feature_id", "price")
-    for kind in BASE_LEARNERS:
-        p = bases[kind].transform(test).select("feature_id", F.col("prediction").alias(kind))
-        test_preds = test_preds.join(p, "feature_id")
-    stacked = stacker.transform(test_preds)
-    scores = {kind: M.rmse(test_preds, prediction=kind) for kind in BASE_LEARNERS}
-    scores["stack"] = M.rmse(stacked)
-    return train, test, bases, stacker, scores
+    bases = dict(zip(BASE_LEARNERS, fitted))
+    return bases, M.stacked_pipeline(bases, combiner)
+
+
+def _stack_scores(stack: PipelineModel, test: DataFrame) -> dict[str, float]:
+    scores = M.rmse_of(stack.transform(test), [*BASE_LEARNERS, "prediction"])
+    return {"stack" if k == "prediction" else k: v for k, v in scores.items()}
 
 
 def _score_table(spark: SparkSession, scores: dict) -> list[tuple]:
@@ -98,23 +104,22 @@ def _score_table(spark: SparkSession, scores: dict) -> list[tuple]:
 
 def stacked_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test RMSE of each base learner and of the stack; ``best`` marks the lowest."""
-    *_, scores = _stack(spark, data_dir)
+    with train_and_test(spark, data_dir) as (train, test):
+        _, stack = fit_stack(train)
+        scores = _stack_scores(stack, test)
     return spark.createDataFrame(_score_table(spark, scores), "model STRING, rmse DOUBLE, best BOOLEAN")
 
 
 def train_stacked_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the stack, summarise each learner and register the chosen one as ``price_stack``."""
-    train, test, bases, stacker, scores = _stack(spark, data_dir)
+    """Fit the stack, summarise each learner and register the best of them, the stack included, as ``price_stack``."""
+    with train_and_test(spark, data_dir) as (train, test):
+        bases, stack = fit_stack(train)
+        scores = _stack_scores(stack, test)
+        schema = M.input_schema(train, M.NUMERIC_FEATURES + M.CATEGORICAL_FEATURES)
     rows = _score_table(spark, scores)
     best = next(k for k, _, b in rows if b)
-    reg = registry(spark, data_dir)
-    schema = M.input_schema(train, M.NUMERIC_FEATURES + M.CATEGORICAL_FEATURES)
-    chosen = bases[best] if best in bases else bases["gbt"]
-    version = reg.register("price_stack", chosen, best, {"rmse": scores[best]}, schema)
-    if best == "stack":
-        for kind in BASE_LEARNERS:
-            reg.register(f"price_stack_{kind}", bases[kind], kind, {"rmse": scores[kind]}, schema, version)
-        reg.register("price_stack_combiner", stacker, "linear", {"rmse": scores["stack"]}, schema, version)
+    version = registry(spark, data_dir).register("price_stack", {**bases, "stack": stack}[best], best,
+                                                 {"rmse": scores[best]}, schema)
     return spark.createDataFrame([(k, s, b, version) for k, s, b in rows],
                                  "model STRING, rmse DOUBLE, best BOOLEAN, version INT")
 
@@ -124,16 +129,16 @@ def register_base_learners(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each saved version is loaded back and must reproduce its predictions.
     """
-    train, test = _train_test(spark, data_dir)
     reg = M.ModelRegistry(spark, scratch_dir(spark, "model_versions"))
-    schema = M.input_schema(train, M.NUMERIC_FEATURES + M.CATEGORICAL_FEATURES)
-    for kind in BASE_LEARNERS:
-        model = M.price_pipeline(kind, DEFAULT_PARAMS).fit(train)
-        before = model.transform(test).select("feature_id", F.col("prediction").alias("before"))
-        version = reg.register("price", model, kind, {"rmse": M.rmse(model.transform(test))}, schema)
-        after = reg.load("price", version).transform(test).select("feature_id", F.col("prediction").alias("after"))
-        if before.join(after, "feature_id").where(F.col("before") != F.col("after")).limit(1).count():
-            raise RuntimeError(f"price version {version} does not reproduce its predictions")
+    with train_and_test(spark, data_dir) as (train, test):
+        schema = M.input_schema(train, M.NUMERIC_FEATURES + M.CATEGORICAL_FEATURES)
+        for kind in BASE_LEARNERS:
+            model = M.price_pipeline(kind, DEFAULT_PARAMS).fit(train)
+            before = model.transform(test).select("feature_id", F.col("prediction").alias("before"))
+            version = reg.register("price", model, kind, {"rmse": M.rmse(model.transform(test))}, schema)
+            after = reg.load("price", version).transform(test).select("feature_id", F.col("prediction").alias("after"))
+            if before.join(after, "feature_id").where(F.col("before") != F.col("after")).limit(1).count():
+                raise RuntimeError(f"price version {version} does not reproduce its predictions")
     return reg.best("price").select("name", "version", "learner", "rmse", "input_schema", "best")
 
 

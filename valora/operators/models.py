@@ -21,7 +21,7 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from valora.operators.positions import with_global_position
+from valora.operators.positions import fixed_layout, with_global_position
 
 NUMERIC_FEATURES = ["number", "sqm", "rooms", "monthly_fee", "monthly_cost", "floor", "year_built", "lat", "lon",
                     "gdp", "unemployment", "interest_rate", "sold_date"]
@@ -81,12 +81,18 @@ def input_schema(df: DataFrame, columns: list[str]) -> str:
 def contiguous_folds(df: DataFrame, order: str, k: int = 5) -> DataFrame:
     """Add ``fold`` in 0..k-1: contiguous blocks in ``order`` whose sizes differ by at most one."""
     positioned, n = with_global_position(df, [order])
-    return positioned.withColumn("fold", F.floor(F.col("pos") * F.lit(k) / F.lit(max(n, 1))).cast("int")).drop("pos")
+    folded = positioned.withColumn("fold", F.floor(F.col("pos") * F.lit(k) / F.lit(max(n, 1))).cast("int")).drop("pos")
+    return fixed_layout(folded, order)
+
+
+def rmse_of(df: DataFrame, predictions: list[str], label: str = LABEL) -> dict[str, float]:
+    """Root mean squared error of several prediction columns, in one pass."""
+    row = df.agg(*[F.sqrt(F.avg((F.col(p) - F.col(label)) ** 2)).alias(p) for p in predictions]).first()
+    return {p: float("nan") if row[p] is None else float(row[p]) for p in predictions}
 
 
 def rmse(df: DataFrame, label: str = LABEL, prediction: str = "prediction") -> float:
-    r = df.agg(F.sqrt(F.avg((F.col(prediction) - F.col(label)) ** 2)).alias("rmse")).first()["rmse"]
-    return float(r) if r is not None else float("nan")
+    return rmse_of(df, [prediction], label)[prediction]
 
 
 def grid_search(train: DataFrame, grid: list[tuple[int, int, float]], order: str = "feature_id", folds: int = 5,
@@ -153,6 +159,20 @@ def stack_model(oof: DataFrame, kinds: list[str], label: str = LABEL) -> Pipelin
     return Pipeline(stages=[assembler, lr]).fit(oof)
 
 
+def stacked_pipeline(bases: dict[str, PipelineModel], combiner: PipelineModel) -> PipelineModel:
+    """One model of all base learners and their combiner.
+
+    Each learner predicts into a column of its own name; ``prediction`` is the
+    combination. The learners were fitted on the same rows, so they share the
+    first one's feature encoding.
+    """
+    kinds = list(bases)
+    learners = [bases[kind].stages[-1].copy().setPredictionCol(kind) for kind in kinds]
+    gathered = VectorAssembler(inputCols=kinds, outputCol="base_predictions")
+    return PipelineModel([*bases[kinds[0]].stages[:-1], *learners, gathered,
+                          combiner.stages[-1].copy().setFeaturesCol("base_predictions")])
+
+
 class ModelRegistry:
     """Versioned models with metrics and input schema, stored under one folder.
 

@@ -1,83 +1,59 @@
-"""Global row positions without funnelling the table through one task.
+"""Row numbers and row layouts of whole tables, without gathering a table in one task.
 
 A window ``row_number()`` without ``partitionBy`` moves every row into a single
-partition. Instead rows are assigned to range buckets by sampled cut points, each
-bucket is counted (a tiny aggregate), the bucket offsets are computed on the
-driver from those counts (one number per bucket) and rows are numbered within
-their bucket. Work per task is bounded by the bucket size; only the
-bucket-count table reaches the driver. A table smaller than one bucket
-(``ROWS_PER_BUCKET`` rows) is numbered in a single task.
+partition. Here rows are range-partitioned and sorted once and written to the
+checkpoint folder; a row's number is its place in its slice plus the rows of all
+earlier slices. Only the slice sizes (as many as there are shuffle partitions)
+reach the Spark driver.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 4096
-
-
-def _key(order: list[str]) -> Column:
-    return F.struct(*[F.col(c) for c in order]) if len(order) > 1 else F.col(order[0])
+from valora.session import scratch_dir
 
-
-def range_buckets(df: DataFrame, order: list[str], n_rows: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> Column:
-    """A bucket number that grows with ``order``: rows of bucket b precede those of b + 1.
-
-    Cut points come from a bounded sample of the key, so buckets hold roughly
-    ``rows_per_bucket`` rows; an uneven sample only makes buckets uneven, never
-    wrong.
-    """
-    buckets = max(1, min(MAX_BUCKETS, math.ceil(n_rows / rows_per_bucket)))
-    if buckets == 1:
-        return F.lit(0)
-    sample_size = min(n_rows, buckets * 32)
-    fraction = min(1.0, 2.0 * sample_size / max(n_rows, 1))
-    sample = [r[0] for r in df.select(_key(order).alias("k")).sample(fraction=fraction, seed=7)
-              .where(F.col("k").isNotNull()).limit(sample_size * 2).collect()]
-    if not sample:
-        return F.lit(0)
-    sample_df_cuts = sorted(sample, key=lambda v: tuple(v) if isinstance(v, tuple) else v)
-    step = max(1, len(sample_df_cuts) // buckets)
-    cuts = sample_df_cuts[step::step][: buckets - 1]
-    if not cuts:
-        return F.lit(0)
-    def literal(v):
-        if isinstance(v, tuple):
-            return F.struct(*[F.lit(x).alias(name) for x, name in zip(v, order)])
-        return F.lit(v)
-
-    cut_array = F.array_sort(F.array(*[literal(c) for c in cuts]))
-    key = _key(order)
-    return F.size(F.filter(cut_array, lambda c: c <= key))
+ROWS_PER_PARTITION = 250_000
+# monotonically_increasing_id holds the partition above this bit and the row's place in it below.
+PLACE_BITS = 33
 
 
 def with_global_position(df: DataFrame, order: list[str], weight: str | None = None,
-                         pos_col: str = "pos", n_rows: int | None = None,
-                         rows_per_bucket: int = ROWS_PER_BUCKET) -> tuple[DataFrame, int]:
+                         pos_col: str = "pos") -> tuple[DataFrame, int]:
     """Number rows 0.. in ``order`` (which must be unique); returns the frame and the total.
 
     With ``weight`` the position is the running total of the weights of all
     earlier rows (the rank of a row's first copy when weights are counts), and
     the total is the sum of weights.
     """
-    n_rows = df.count() if n_rows is None else n_rows
-    bucketed = df.withColumn("_bucket", range_buckets(df, order, n_rows, rows_per_bucket))
-    w_expr = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
-    counts = {r["_bucket"]: r["n"] for r in bucketed.groupBy("_bucket").agg(F.sum(w_expr).alias("n")).collect()}
-    offsets, running = {}, 0
-    for b in sorted(counts):
-        offsets[b] = running
-        running += counts[b] or 0
-    offset_map = F.create_map(*[F.lit(x) for kv in offsets.items() for x in kv]) if offsets else None
-    w = Window.partitionBy("_bucket").orderBy(*[F.col(c) for c in order])
+    spark = df.sparkSession
+    slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    placed = df.repartitionByRange(slices, *order).sortWithinPartitions(*order) \
+        .withColumn("_place", F.monotonically_increasing_id())
+    path = scratch_dir(spark, "ordered")
+    placed.write.parquet(path)
+    rows = spark.read.schema(placed.schema).parquet(path).withColumn("_slice", F.shiftright("_place", PLACE_BITS))
+    size = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
+    sizes = {r["_slice"]: r["n"] or 0 for r in rows.groupBy("_slice").agg(F.sum(size).alias("n")).collect()}
+    starts, total = [], 0
+    for s in range(max(sizes, default=0) + 1):
+        starts.append(total)
+        total += sizes.get(s, 0)
     if weight:
-        within = F.sum(w_expr).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - w_expr
+        earlier = Window.partitionBy("_slice").orderBy("_place").rowsBetween(Window.unboundedPreceding, -1)
+        within = F.coalesce(F.sum(size).over(earlier), F.lit(0))
     else:
-        within = F.row_number().over(w) - 1
-    offset = F.element_at(offset_map, F.col("_bucket")) if offset_map is not None else F.lit(0)
-    out = bucketed.withColumn(pos_col, (offset + within).cast("long")).drop("_bucket")
-    return out, running
+        within = F.col("_place") - F.shiftleft("_slice", PLACE_BITS)
+    start = F.get(F.array(*[F.lit(s).cast("long") for s in starts]), F.col("_slice").cast("int"))
+    return rows.withColumn(pos_col, start + within).drop("_place", "_slice"), total
+
+
+def fixed_layout(df: DataFrame, key: str, rows_per_partition: int = ROWS_PER_PARTITION, least: int = 8) -> DataFrame:
+    """Spread rows by a hash of ``key`` and sort each partition by it.
+
+    The layout follows from the rows alone, however the input was partitioned, so
+    an algorithm that samples or sums by partition gives the same result each time.
+    """
+    partitions = max(least, -(-df.count() // rows_per_partition))
+    return df.repartition(partitions, key).sortWithinPartitions(key)

@@ -30,18 +30,19 @@ def locate(requests: DataFrame, gazetteer: DataFrame) -> DataFrame:
     The typed street is reduced to the training form (no white space, hyphens or
     invisible characters) and matched against the gazetteer ignoring case; a
     request number of 0 matches the street's own point. The smallest
-    ``address_id`` wins.
+    ``address_id`` wins, and its spelling becomes ``street_key``: the one that
+    training rows have.
     """
     checked = requests.withColumn("error", validation_error()) \
         .withColumn("street_key", request_street_key("street_name")) \
         .withColumn("_gkey", F.lower("street_key")) \
         .withColumn("_gnum", F.when(F.col("number") == 0, F.lit(0)).otherwise(F.col("number")))
     g = (gazetteer.groupBy(F.lower("street_name").alias("_gkey2"), F.col("number").alias("_gnum2"))
-         .agg(F.min_by("lat", "address_id").alias("_lat"), F.min_by("lon", "address_id").alias("_lon"))
-         .select("_gkey2", "_gnum2", F.struct(F.col("_lat").alias("lat"), F.col("_lon").alias("lon")).alias("_p")))
+         .agg(F.min_by(F.struct("lat", "lon", "street_name"), "address_id").alias("_p")))
     joined = checked.join(g, (checked["_gkey"] == g["_gkey2"]) & (checked["_gnum"] == g["_gnum2"]), "left")
     located = F.col("error").isNull() & F.col("_p").isNotNull()
-    return joined.select(*requests.columns, "error", "street_key",
+    street = F.when(located, F.col("_p.street_name")).otherwise(F.col("street_key"))
+    return joined.select(*requests.columns, "error", street.alias("street_key"),
                          F.when(located, F.col("_p.lat")).alias("lat"), F.when(located, F.col("_p.lon")).alias("lon"),
                          located.alias("located"))
 
