@@ -11,9 +11,9 @@ from pyspark.sql import types as T
 from valora.jobs.datasets import variety_count
 from valora.jobs.price import registry
 from valora.operators import stats as S
-from valora.operators.cleaning import map_categories
+from valora.operators.cleaning import map_categories, unknown_categories
+from valora.operators.dictionaries import apply_dictionary, fit_dictionary, save_dictionary
 from valora.operators.neighbors import knn_classify, knn_classify_approx
-from valora.operators.positions import with_global_position
 from valora.plans import passengers as P
 from valora.session import scratch_dir
 from valora.sources.snapshots import SnapshotTable
@@ -30,45 +30,19 @@ def _passengers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sex and port codes of every passenger row (unknown codes null)."""
-    return map_categories(_passengers(spark, data_dir))
-
-
-def label_encode(df: DataFrame, columns: list[str], dictionary_path: str | None = None) -> DataFrame:
-    """Replace each column by the 0-based rank of its value among the column's sorted distinct values.
-
-    The dictionary ``(column, value, code)`` is fitted once (ranked with bucketed
-    global positions, never in one task), optionally saved, and joined back.
-    """
-    values = None
-    for c in columns:
-        v = df.select(F.lit(c).alias("column"), F.col(c).cast("string").alias("value"),
-                      F.col(c).alias("_sort")).where(F.col(c).isNotNull()).distinct()
-        v = v.withColumn("_key", F.struct(F.col("column"), F.col("_sort").cast("double").alias("n"),
-                                         F.col("value"))) if dict(df.dtypes)[c] != "string" else \
-            v.withColumn("_key", F.struct(F.col("column"), F.lit(None).cast("double").alias("n"), F.col("value")))
-        values = v.select("column", "value", "_key") if values is None else values.unionByName(
-            v.select("column", "value", "_key"))
-    ranked, _ = with_global_position(values, ["_key"])
-    firsts = ranked.groupBy("column").agg(F.min("pos").alias("_first"))
-    dictionary = ranked.join(F.broadcast(firsts), "column") \
-        .select("column", "value", (F.col("pos") - F.col("_first")).cast("int").alias("code"))
-    if dictionary_path:
-        dictionary.write.mode("overwrite").parquet(dictionary_path)
-        dictionary = df.sparkSession.read.parquet(dictionary_path)
-    out = df
-    for c in columns:
-        d = dictionary.where(F.col("column") == c).select(F.col("value").alias(f"_v_{c}"),
-                                                         F.col("code").alias(f"{c}_code"))
-        out = out.join(d, F.col(c).cast("string") == F.col(f"_v_{c}"), "left").drop(f"_v_{c}")
-    return out
+    """Sex and port codes of every passenger row; unknown ones become null and are counted in a report."""
+    passengers = _passengers(spark, data_dir)
+    unknown_categories(passengers).coalesce(1).write.json(scratch_dir(spark, "unknown_categories"))
+    return map_categories(passengers)
 
 
 def label_encode_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank codes of sex, port and class with the fitted dictionary saved alongside."""
-    out = label_encode(_passengers(spark, data_dir), ["sex", "embarked", "pclass"],
-                       scratch_dir(spark, "label_encode"))
-    return out.select("passenger_id", "sex_code", "embarked_code", "pclass_code")
+    """Rank codes of sex, port and class with the dictionary fitted on them and saved."""
+    passengers = _passengers(spark, data_dir)
+    saved = save_dictionary(fit_dictionary(passengers, ["sex", "embarked", "pclass"]),
+                            scratch_dir(spark, "label_encode"))
+    return apply_dictionary(passengers, saved, ["sex", "embarked", "pclass"]) \
+        .select("passenger_id", "sex_code", "embarked_code", "pclass_code")
 
 
 def split_passengers(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:

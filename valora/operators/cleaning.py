@@ -145,9 +145,10 @@ def _flag_reasons(raw: DataFrame, keep: list[str]) -> DataFrame:
     return filled.withColumn("_reason", reason)
 
 
-def removal_reasons(raw: DataFrame) -> DataFrame:
+def removal_reasons(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Every raw row's link with the first cleaning rule it breaks (``reason`` null when it is kept)."""
-    return _flag_reasons(raw, []).select("link", F.col("_reason").alias("reason"))
+    keep = keep or []
+    return _flag_reasons(raw, keep).select("link", F.col("_reason").alias("reason"), *keep)
 
 
 def clean_listings(raw: DataFrame, keep: list[str] | None = None, observe: bool = True) -> CleaningRun:
@@ -243,3 +244,11 @@ def map_categories(df: DataFrame, strict: bool = False) -> DataFrame:
         encode("sex", SEX_CODES, strict, "sex").cast("int").alias("sex_code"),
         encode("embarked", PORT_CODES, strict, "port").cast("int").alias("embarked_code"),
     )
+
+
+def unknown_categories(df: DataFrame) -> DataFrame:
+    """Number of rows per column whose text has no code (nulls are not unknown)."""
+    def unknown(column, codes):
+        return F.struct(F.lit(column).alias("column"),
+                        F.count_if(F.col(column).isNotNull() & ~F.col(column).isin(*codes)).alias("rows"))
+    return df.agg(F.array(unknown("sex", SEX_CODES), unknown("embarked", PORT_CODES)).alias("u")).select(F.inline("u"))
