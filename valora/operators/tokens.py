@@ -11,12 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from valora.functions.parsing import strip_ws
 from valora.operators.positions import with_global_position
 
 # Special tokens and their ids.
 SPECIAL_TOKENS = ["<pad>", "<s>", "</s>", "<unk>"]
 PAD_ID, BOS_ID, EOS_ID, UNK_ID = 0, 1, 2, 3
-MAX_VOCABULARY = 200_000
 
 
 def characters(c) -> Column:
@@ -36,9 +36,7 @@ def build_vocabulary(texts: DataFrame, column: str) -> DataFrame:
 
 
 def _vocab_pairs(vocab: DataFrame) -> list[tuple[str, int]]:
-    n = vocab.count()
-    if n > MAX_VOCABULARY:
-        raise ValueError(f"vocabulary of {n} tokens is larger than {MAX_VOCABULARY}")
+    """The vocabulary on the Spark driver: its tokens are characters, so Unicode bounds their number."""
     return [(r["token"], r["id"]) for r in vocab.collect()]
 
 
@@ -60,3 +58,18 @@ def decode(df: DataFrame, labels: str, vocab: DataFrame, out: str = "text") -> D
     kept = F.filter(F.col(labels), lambda i: i >= len(SPECIAL_TOKENS))
     return df.withColumn(out, F.array_join(F.transform(kept, lambda i: F.coalesce(F.try_element_at(lookup, i),
                                                                                    F.lit(""))), ""))
+
+
+def encode_characters(df: DataFrame, column: str, vocab: DataFrame) -> DataFrame:
+    """Add ``ids`` and ``unknown``: the text, trimmed and lower-cased, under a given vocabulary ``(token, id)``.
+
+    Each character (code point) that is a token gives its id, the smallest if it has
+    several; the others are left out and counted in ``unknown``. Nothing is learned
+    from the texts and no special tokens are added. A null text gives nulls.
+    """
+    pairs = [(r["token"], r["id"]) for r in vocab.groupBy("token").agg(F.min("id").alias("id")).collect()]
+    lookup = F.map_from_arrays(F.array(*[F.lit(t) for t, _ in pairs]).cast("array<string>"),
+                               F.array(*[F.lit(i) for _, i in pairs]).cast("array<bigint>"))
+    found = F.transform(characters(F.lower(strip_ws(F.col(column)))), lambda c: F.try_element_at(lookup, c))
+    return df.withColumn("_found", found).withColumn("ids", F.array_compact("_found")) \
+        .withColumn("unknown", F.when(F.col("_found").isNotNull(), F.size("_found") - F.size("ids"))).drop("_found")
