@@ -159,10 +159,7 @@ def extract_elements(html: str | None, rules: list[Extract]) -> dict | None:
     if html is None:
         return None
     parser = _Extractor(rules)
-    try:
-        parser.feed(html)
-    except Exception:
-        pass
+    parser.feed(html)
     return parser.result()
 
 

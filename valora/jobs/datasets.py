@@ -25,7 +25,7 @@ def concat_listing_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_pages_into_shards(spark: SparkSession, data_dir: str, n: int = SHARDS) -> DataFrame:
     """Write the fetched pages as ``n`` contiguous shards by page id; return what was written."""
-    pages = read_table(spark, data_dir, "fetched_pages").select("page_id", "url")
+    pages = read_table(spark, data_dir, "fetched_pages")
     out = scratch_dir(spark, "shard_split")
     files.write_shards(pages, out, "page_id", n)
     return spark.read.parquet(out).select("page_id", "url", F.col("shard").cast("int").alias("shard"))

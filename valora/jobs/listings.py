@@ -47,8 +47,9 @@ def reject_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid, typed listing records; per-rule removal counts are observed on the run."""
-    return C.clean_listings(_listings(spark, data_dir)).rows
+    """Valid, typed listing records, written as a snapshot with a report of the rows each rule removed."""
+    run = C.clean_listings(_listings(spark, data_dir))
+    return _publish(spark, run.rows, "clean_listings", run)
 
 
 def normalize_street_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,16 +139,18 @@ def geocode_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return geocode_join(clean, read_table(spark, data_dir, "gazetteer"))
 
 
-def _publish(spark: SparkSession, df: DataFrame, name: str, cleaning=None) -> DataFrame:
-    """Write a feature snapshot, then a run report: rows removed per cleaning rule and rows per ``geo_status``."""
+def _publish(spark: SparkSession, df: DataFrame, name: str, cleaning: C.CleaningRun) -> DataFrame:
+    """Write a snapshot, then a run report: rows read, removed per cleaning rule and, if given, per ``geo_status``."""
     table = SnapshotTable(spark, scratch_dir(spark, name))
     version = table.write(df)
     written = table.read(version)
-    report = written.groupBy(F.concat(F.lit("geo_status:"), F.col("geo_status")).alias("figure")) \
-        .agg(F.count(F.lit(1)).alias("rows"))
-    if cleaning is not None:
-        removed = [(f"removed:{k}", int(v)) for k, v in cleaning.removed.items()]
-        report = report.unionByName(spark.createDataFrame(removed, "figure STRING, rows BIGINT"))
+    counts = cleaning.removed
+    report = spark.createDataFrame([("rows_in", counts["rows_in"])]
+                                   + [(f"removed:{rule}", counts[rule]) for rule in C.CLEANING_RULES],
+                                   "figure STRING, rows BIGINT")
+    if "geo_status" in written.columns:
+        report = report.unionByName(written.groupBy(F.concat(F.lit("geo_status:"), F.col("geo_status")).alias("figure"))
+                                    .agg(F.count(F.lit(1)).alias("rows")))
     report.coalesce(1).write.mode("overwrite").json(f"{table.root}/_reports/v={version}")
     return written
 

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from valora.functions.parsing import parse_date, split_address, strip_ws
 from valora.operators import pages as P
 from valora.operators.cleaning import is_header
-from valora.operators.parallelism import spread_for_python
 from valora.operators.stats import high_watermark
 from valora.session import scratch_dir
 from valora.sources.snapshots import SnapshotTable
@@ -18,7 +17,7 @@ from valora.sources.tables import FETCHED_PAGES_SCHEMA, read_table
 
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread_for_python(read_table(spark, data_dir, "fetched_pages"))
+    return read_table(spark, data_dir, "fetched_pages")
 
 
 def _listing_parsed(spark: SparkSession, data_dir: str, keep=None) -> DataFrame:
@@ -75,31 +74,29 @@ def page_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_listing_pages(pages: DataFrame) -> DataFrame:
     """Latest successful fetch per url of listing pages, as raw sale-event rows."""
-    latest = P.latest_fetch(P.successful(pages, "listing"))
-    parsed = P.parse_pages(latest, P.LISTING_RULES, keep=["page_id", "url", "fetched_at"])
-    return P.listing_records(parsed)
+    parsed = P.parse_pages(P.successful(pages, "listing"), P.LISTING_RULES, keep=["page_id", "url", "fetched_at"])
+    return P.listing_records(P.latest_fetch(parsed))
 
 
 def listing_page_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bulk job: parse listing pages (declared schema) and write the raw listing table."""
-    pages = spread_for_python(
-        spark.read.schema(FETCHED_PAGES_SCHEMA).parquet(f"{data_dir.rstrip('/')}/fetched_pages.parquet"))
+    pages = spark.read.schema(FETCHED_PAGES_SCHEMA).parquet(f"{data_dir.rstrip('/')}/fetched_pages.parquet")
     rows = parse_listing_pages(pages).drop("fetched_at")
     table = SnapshotTable(spark, scratch_dir(spark, "listing_page_parse"))
     return table.read(table.write(rows))
 
 
 def _search(spark: SparkSession, data_dir: str) -> DataFrame:
-    latest = P.latest_fetch(P.successful(_pages(spark, data_dir), "search"))
-    return P.parse_pages(latest, P.SEARCH_RULES, keep=["page_id", "district", "page_no"])
+    parsed = P.parse_pages(P.successful(_pages(spark, data_dir), "search"), P.SEARCH_RULES,
+                           keep=["page_id", "url", "district", "page_no", "fetched_at"])
+    return P.latest_fetch(parsed)
 
 
 def search_page_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per district, the search result pages to fetch."""
     first_pages = P.successful(_pages(spark, data_dir), "search").where(F.col("page_no") == 1)
-    latest = P.latest_fetch(first_pages, "district")
-    parsed = P.parse_pages(latest, [P.RESULT_COUNT], keep=["page_id", "district"])
-    return P.page_plan(parsed)
+    parsed = P.parse_pages(first_pages, [P.RESULT_COUNT], keep=["page_id", "district", "fetched_at"])
+    return P.page_plan(P.latest_fetch(parsed, "district"))
 
 
 def _watermark(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from valora.functions.parsing import parse_date
@@ -25,15 +25,11 @@ CLASSIFIERS = ["survival", "variety"]
 
 def run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows in, rows out, truncated percentage removed and known-coordinate hits of a run."""
-    listings = read_table(spark, data_dir, "listing_rows")
-    clean = C.clean_listings(listings, observe=False).rows
-    known = known_coordinates(listings.where(~C.is_header()),
-                              coordinate_maps(read_table(spark, data_dir, "stored_features")))
-    figures = (listings.select(F.lit("rows_in").alias("k"), F.lit(1).alias("v"))
-               .unionByName(clean.select(F.lit("rows_out").alias("k"), F.lit(1).alias("v")))
-               .unionByName(known.where(F.col("known_lat").isNotNull())
-                            .select(F.lit("known_hits").alias("k"), F.lit(1).alias("v"))))
-    totals = figures.agg(*[F.count_if(F.col("k") == k).alias(k) for k in ("rows_in", "rows_out", "known_hits")])
+    located = known_coordinates(read_table(spark, data_dir, "listing_rows"),
+                                coordinate_maps(read_table(spark, data_dir, "stored_features")))
+    totals = C.removal_reasons(located, ["known_lat"]).agg(
+        F.count(F.lit(1)).alias("rows_in"), F.count_if(F.col("reason").isNull()).alias("rows_out"),
+        F.count_if(F.col("known_lat").isNotNull() & ~C.is_header()).alias("known_hits"))
     removed = F.when(F.col("rows_in") > 0,
                      F.floor(F.lit(100.0) * (F.col("rows_in") - F.col("rows_out")) / F.col("rows_in"))).cast("int")
     return totals.select("rows_in", "rows_out", removed.alias("removed_percent"), "known_hits")
@@ -50,7 +46,7 @@ def cleaning_rule_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per labelled price prediction: the residual and its absolute share of the label (null for a zero label)."""
-    log = _log(spark, data_dir).where((F.col("model") == "price") & F.col("label").isNotNull())
+    log = _log(spark, data_dir, (F.col("model") == "price") & F.col("label").isNotNull())
     r = F.col("prediction") - F.col("label")
     return log.select("log_id", "version", "label", "prediction", r.alias("residual"),
                       F.when(F.col("label") != 0, F.abs(r) / F.abs(F.col("label"))).alias("abs_pct_error"))
@@ -103,18 +99,19 @@ def stored_features_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return ordered_split(stored, "feature_id").select("feature_id", "split")
 
 
-def _log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "prediction_log").dropDuplicates(["log_id"])
+def _log(spark: SparkSession, data_dir: str, wanted: Column) -> DataFrame:
+    """The wanted rows of the prediction log, each once; copies are equal, so filtering first keeps the same rows."""
+    return read_table(spark, data_dir, "prediction_log").where(wanted).dropDuplicates(["log_id"])
 
 
 def price_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error metrics of logged price predictions per model version."""
-    log = _log(spark, data_dir).where((F.col("model") == "price") & F.col("label").isNotNull())
+    log = _log(spark, data_dir, (F.col("model") == "price") & F.col("label").isNotNull())
     return S.regression_metrics(log, ["version"])
 
 
 def _classified(spark: SparkSession, data_dir: str) -> DataFrame:
-    return (_log(spark, data_dir).where(F.col("model").isin(CLASSIFIERS) & F.col("label").isNotNull())
+    return (_log(spark, data_dir, F.col("model").isin(CLASSIFIERS) & F.col("label").isNotNull())
             .select("model", F.col("label").cast("int").alias("label"),
                     F.col("prediction").cast("int").alias("prediction")))
 
@@ -132,7 +129,7 @@ def classifier_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_predictions(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The most recent survival predictions of the log, by logged time."""
-    log = _log(spark, data_dir).where(F.col("model") == "survival")
+    log = _log(spark, data_dir, F.col("model") == "survival")
     top = log.orderBy(F.desc("logged_at"), F.desc("log_id")).limit(n)
     w = Window.orderBy(F.desc("logged_at"), F.desc("log_id"))
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "log_id", "prediction", "label",

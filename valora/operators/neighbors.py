@@ -20,6 +20,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# Cell side of the approximate search, in start radiuses of the exact one.
+APPROX_WIDTH = 2.0
+
+
 def _dedupe_vectors(train: DataFrame, features: list[str], id_col: str, k: int) -> DataFrame:
     w = Window.partitionBy(*features).orderBy(id_col)
     return train.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k).drop("_r")
@@ -91,8 +95,8 @@ def knn_classify(train: DataFrame, queries: DataFrame, features: list[str], k: i
         .write.mode("overwrite").parquet(reduced_path)
     reduced = spark.read.parquet(reduced_path)
     n_train = reduced.count()
-    # start small: dense regions settle at once, sparse ones widen 4x per pass
-    r = radius or _start_radius(spread, grid, n_train, k) / 4.0
+    # dense regions settle at once, sparse ones widen 4x per pass
+    r = radius or _start_radius(spread, grid, n_train, k)
     cover = max(spread[g] for g in grid) + 1.0
     pending_path = f"{work}/pending_0"
     queries.select(id_col, *features).write.mode("overwrite").parquet(pending_path)
@@ -118,17 +122,19 @@ def knn_classify(train: DataFrame, queries: DataFrame, features: list[str], k: i
 
 
 def knn_classify_approx(train: DataFrame, queries: DataFrame, features: list[str], k: int = 5,
-                        id_col: str = "id", label_col: str = "label", radius: float = 8.0,
+                        id_col: str = "id", label_col: str = "label", radius: float | None = None,
                         grid: list[str] | None = None) -> DataFrame:
-    """One grid pass of radius ``radius``: neighbours are the nearest candidates found there.
+    """One grid pass: neighbours are the nearest candidates found in the cells around a query.
 
-    Queries with no candidate get the most common training label. Work per query
-    is bounded by the density of its cells, whatever the training size.
+    The cells shrink as training rows grow denser (unless ``radius`` is given), so the
+    candidates per query stay level whatever the training size. Queries with no
+    candidate get the most common training label.
     """
     spread = _spread(train, features)
     grid = grid or sorted(features, key=lambda c: -spread[c])[:2]
     reduced = _dedupe_vectors(train, features, id_col, k)
-    top = _top_k(_candidates(queries, reduced, features, grid, radius, id_col, label_col), k)
+    r = radius or APPROX_WIDTH * _start_radius(spread, grid, train.count(), k)
+    top = _top_k(_candidates(queries, reduced, features, grid, r, id_col, label_col), k)
     voted = _vote(top)
     majority = train.groupBy(label_col).agg(F.count(F.lit(1)).alias("n")) \
         .orderBy(F.desc("n"), F.asc(label_col)).first()

@@ -54,15 +54,15 @@ def successful(pages: DataFrame, kind: str | None = None) -> DataFrame:
     return pages.where(cond)
 
 
-def latest_fetch(pages: DataFrame, key: str = "url") -> DataFrame:
-    """The latest fetch per ``key`` (largest ``fetched_at``, then ``page_id``).
+def latest_fetch(parsed: DataFrame, key: str = "url") -> DataFrame:
+    """The latest fetch per ``key`` (largest ``fetched_at``, then ``page_id``) of parsed pages.
 
-    The choice is a ``max_by`` aggregate (partial before the shuffle, so a url
-    fetched very often costs no more than others) followed by a semi-join on the
-    unique ``page_id``; only keys and ids are shuffled, never the page bodies.
+    Call it after parsing: whole rows are shuffled, and parsed rows are small where
+    page bodies are not. ``max_by`` keeps one row a key before the shuffle, so a url
+    fetched very often costs no more than others.
     """
-    latest = pages.groupBy(key).agg(F.max_by("page_id", F.struct("fetched_at", "page_id")).alias("_latest"))
-    return pages.join(latest.select(F.col("_latest").alias("page_id")), "page_id", "left_semi")
+    latest = F.max_by(F.struct(*parsed.columns), F.struct("fetched_at", "page_id"))
+    return parsed.groupBy(F.col(key).alias("_key")).agg(latest.alias("_row")).select("_row.*")
 
 
 def url_path(url: Column) -> Column:

@@ -61,8 +61,8 @@ def exact_quartiles(df: DataFrame, columns: list[str]) -> DataFrame:
     """Exact linear-interpolated quartiles per column, computed distributedly."""
     counts = (_long_values(df, columns).where(F.col("value").isNotNull())
               .groupBy("column", "value").agg(F.count(F.lit(1)).alias("n")))
-    totals = {r["column"]: r["t"] for r in counts.groupBy("column").agg(F.sum("n").alias("t")).collect()}
     ranked, _ = with_global_position(counts, ["column", "value"], weight="n", pos_col="start")
+    totals = {r["column"]: r["t"] for r in ranked.groupBy("column").agg(F.sum("n").alias("t")).collect()}
     # positions run across all columns in name order; shift them to per-column ranks
     offsets, running = {}, 0
     for c in sorted(totals):
@@ -169,37 +169,28 @@ def classification_report(matrix: DataFrame, by: list[str], label: str = "label"
 
     Built from a confusion matrix (see :func:`confusion_matrix`); 0/0 is 0.
     """
-    m = matrix
-    true_c = m.groupBy(*by, F.col(label).alias("c")).agg(F.sum("count").alias("support"),
-                                                        F.sum(F.when(F.col(label) == F.col(prediction),
-                                                                     F.col("count")).otherwise(0)).alias("tp"))
-    pred_c = m.groupBy(*by, F.col(prediction).alias("c")).agg(F.sum("count").alias("predicted"))
-    per = true_c.join(pred_c, [*by, "c"], "full_outer").fillna(0, ["support", "tp", "predicted"])
-
     def ratio(a, b):
         return F.when(b != 0, a / b).otherwise(F.lit(0.0))
 
-    per = per.select(*by, "c", ratio(F.col("tp"), F.col("predicted")).alias("precision"),
-                     ratio(F.col("tp"), F.col("support")).alias("recall"), "support", "tp")
-    per = per.withColumn("f1", ratio(2 * F.col("precision") * F.col("recall"), F.col("precision") + F.col("recall")))
-    totals = per.groupBy(*by).agg(
-        F.sum("support").alias("total"), F.sum("tp").alias("correct"),
-        F.avg("precision").alias("macro_p"), F.avg("recall").alias("macro_r"), F.avg("f1").alias("macro_f1"),
-        F.sum(F.col("precision") * F.col("support")).alias("wp"),
-        F.sum(F.col("recall") * F.col("support")).alias("wr"),
-        F.sum(F.col("f1") * F.col("support")).alias("wf"))
-    classes = per.select(*by, F.col("c").cast("string").alias("class"), "precision", "recall", "f1",
-                         F.col("support").cast("long").alias("support"))
-    macro = totals.select(*by, F.lit("macro avg").alias("class"), F.col("macro_p").alias("precision"),
-                          F.col("macro_r").alias("recall"), F.col("macro_f1").alias("f1"),
-                          F.col("total").cast("long").alias("support"))
-    weighted = totals.select(*by, F.lit("weighted avg").alias("class"),
-                             ratio(F.col("wp"), F.col("total")).alias("precision"),
-                             ratio(F.col("wr"), F.col("total")).alias("recall"),
-                             ratio(F.col("wf"), F.col("total")).alias("f1"),
-                             F.col("total").cast("long").alias("support"))
-    accuracy = totals.select(*by, F.lit("accuracy").alias("class"), F.lit(None).cast("double").alias("precision"),
-                             F.lit(None).cast("double").alias("recall"),
-                             ratio(F.col("correct"), F.col("total")).alias("f1"),
-                             F.col("total").cast("long").alias("support"))
-    return classes.unionByName(macro).unionByName(weighted).unionByName(accuracy)
+    n, none = F.col("count"), F.lit(0).cast("long")
+    hit = F.when(F.col(label) == F.col(prediction), n).otherwise(none)
+    cells = F.array(F.struct(F.col(label).alias("c"), n.alias("support"), hit.alias("tp"), none.alias("predicted")),
+                    F.struct(F.col(prediction).alias("c"), none.alias("support"), none.alias("tp"), n.alias("predicted")))
+    per = matrix.select(*by, F.inline(cells)).groupBy(*by, "c").agg(
+        *[F.sum(c).alias(c) for c in ("support", "tp", "predicted")])
+    per = per.withColumn("precision", ratio(F.col("tp"), F.col("predicted"))) \
+        .withColumn("recall", ratio(F.col("tp"), F.col("support"))) \
+        .withColumn("f1", ratio(2 * F.col("precision") * F.col("recall"), F.col("precision") + F.col("recall")))
+
+    def line(name, precision, recall, f1, support):
+        return F.struct(name.cast("string").alias("class"), precision.cast("double").alias("precision"),
+                        recall.cast("double").alias("recall"), f1.alias("f1"), support.alias("support"))
+
+    # a group's lines are gathered in one row: there are as many as classes
+    total, scores = F.sum("support"), ("precision", "recall", "f1")
+    per_class = F.collect_list(line(F.col("c"), *[F.col(s) for s in scores], F.col("support")))
+    summary = F.array(
+        line(F.lit("macro avg"), *[F.avg(s) for s in scores], total),
+        line(F.lit("weighted avg"), *[ratio(F.sum(F.col(s) * F.col("support")), total) for s in scores], total),
+        line(F.lit("accuracy"), F.lit(None), F.lit(None), ratio(F.sum("tp"), total), total))
+    return per.groupBy(*by).agg(F.concat(per_class, summary).alias("_lines")).select(*by, F.inline("_lines"))

@@ -2,26 +2,19 @@
 
 Word edit distance runs in the JVM: the words of a row pair are mapped to one
 character each (by their position in the pair's own word list) and Spark's
-``levenshtein`` counts character edits, which are then word edits. Rows with
-more distinct words than the character range holds fall back to an Arrow
-batched NumPy edit distance.
+``levenshtein`` counts character edits, which are then word edits.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf
 
 from valora.functions.parsing import WHITESPACE_CLASS, strip_ws
 
 # Code points used to stand for words: from U+0100 upwards, skipping the surrogate block.
 _FIRST_CODE = 0x100
 _SURROGATES = (0xD800, 0xE000)
-MAX_WORDS_AS_CHARS = 0xFFFF - _FIRST_CODE - (_SURROGATES[1] - _SURROGATES[0])
 
 
 def words(c) -> Column:
@@ -41,52 +34,18 @@ def _as_chars(ws: Column, vocab: Column) -> Column:
     def code(w):
         cp = F.array_position(vocab, w) + F.lit(_FIRST_CODE - 1)
         cp = F.when(cp >= _SURROGATES[0], cp + F.lit(_SURROGATES[1] - _SURROGATES[0])).otherwise(cp)
-        return F.lpad(F.hex(cp), 4, "0")
+        return F.lpad(F.hex(cp), 8, "0")
 
-    return F.decode(F.unhex(F.concat_ws("", F.transform(ws, code))), "UTF-16BE")
-
-
-def with_word_edits_jvm(df: DataFrame, ref: str, hyp: str, out: str = "edits") -> DataFrame:
-    """Add the word-level Levenshtein distance of two word-array columns (JVM only)."""
-    with_vocab = df.withColumn("_vocab", F.array_distinct(F.concat(F.col(ref), F.col(hyp))))
-    chars = with_vocab.withColumn("_rc", _as_chars(F.col(ref), F.col("_vocab"))) \
-        .withColumn("_hc", _as_chars(F.col(hyp), F.col("_vocab")))
-    return chars.withColumn(out, F.levenshtein("_rc", "_hc")).drop("_vocab", "_rc", "_hc")
-
-
-def edit_distance(a: list, b: list) -> int:
-    """Word-level Levenshtein distance with NumPy row updates."""
-    n, m = len(a), len(b)
-    if n == 0 or m == 0:
-        return n + m
-    prev = np.arange(m + 1, dtype=np.int64)
-    b_arr = np.array(b, dtype=object)
-    idx = np.arange(m + 1, dtype=np.int64)
-    for i in range(1, n + 1):
-        sub = prev[:-1] + (b_arr != a[i - 1])
-        cur = np.empty(m + 1, dtype=np.int64)
-        cur[0] = i
-        cur[1:] = np.minimum(prev[1:] + 1, sub)
-        # insertions: cur[j] = min over k <= j of cur[k] + (j - k)
-        cur = np.minimum.accumulate(cur - idx) + idx
-        prev = cur
-    return int(prev[-1])
-
-
-@pandas_udf(T.LongType())
-def word_edits_py(ref: pd.Series, hyp: pd.Series) -> pd.Series:
-    return pd.Series([edit_distance(list(r), list(h)) for r, h in zip(ref, hyp)], dtype="int64")
+    return F.decode(F.unhex(F.concat_ws("", F.transform(ws, code))), "UTF-32")
 
 
 def with_word_edits(df: DataFrame, ref_col: str = "reference", hyp_col: str = "hypothesis") -> DataFrame:
     """Add ``ref_words`` (count) and ``edits`` (word edits from reference to hypothesis)."""
-    base = df.withColumn("_r", words(ref_col)).withColumn("_h", words(hyp_col)) \
-        .withColumn("_v", F.size(F.array_distinct(F.concat("_r", "_h"))))
-    small = with_word_edits_jvm(base.where(F.col("_v") <= MAX_WORDS_AS_CHARS), "_r", "_h")
-    large = base.where(F.col("_v") > MAX_WORDS_AS_CHARS).withColumn("edits", word_edits_py(F.col("_r"), F.col("_h")))
-    out = small.unionByName(large)
-    return out.withColumn("ref_words", F.size("_r")).withColumn("edits", F.col("edits").cast("long")) \
-        .drop("_r", "_h", "_v")
+    split = df.withColumn("_r", words(ref_col)).withColumn("_h", words(hyp_col)) \
+        .withColumn("_vocab", F.array_distinct(F.concat("_r", "_h")))
+    edits = F.levenshtein(_as_chars(F.col("_r"), F.col("_vocab")), _as_chars(F.col("_h"), F.col("_vocab")))
+    return split.withColumn("ref_words", F.size("_r")).withColumn("edits", edits.cast("long")) \
+        .drop("_r", "_h", "_vocab")
 
 
 def word_error_rate(df: DataFrame, by: str = "system") -> DataFrame:

@@ -34,13 +34,14 @@ def write_csv(df: DataFrame, path: str, sep: str = ";", mode: str = "overwrite")
      .option("ignoreLeadingWhiteSpace", "false")
      .option("ignoreTrailingWhiteSpace", "false")
      .option("quoteAll", "false")
+     .option("emptyValue", "")
      .option("lineSep", "\n")
      .csv(path))
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, sep: str = ";",
              multiline: bool = True) -> DataFrame:
-    """Read CSV with a header and a declared schema; empty fields are null.
+    """Read CSV with a header and a declared schema; empty fields are null, malformed ones stop the job.
 
     ``multiline`` lets quoted fields span lines; each file is then read by one
     task, so large inputs should be many files.
@@ -50,7 +51,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, sep: str = ";
             .option("multiLine", "true" if multiline else "false")
             .option("ignoreLeadingWhiteSpace", "false")
             .option("ignoreTrailingWhiteSpace", "false")
-            .option("mode", "PERMISSIVE")
+            .option("mode", "FAILFAST")
             .csv(path))
 
 
