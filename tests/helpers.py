@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["listing_rows", "fetched_pages", "stored_features", "valuation_requests", "passengers", "prediction_log",
-          "transcripts", "speech_clips", "districts", "macro_series", "gazetteer"]
+          "transcripts", "speech_clips", "spoken_lines", "speech_model", "districts", "macro_series", "gazetteer"]
 
 
 def data_dir(sf: str) -> str:

@@ -240,3 +240,41 @@ def test_log_mel_equals_a_direct_transform(spark):
     peak = max(powers.values())
     for (band, frame), value in powers.items():
         assert abs(got[band, frame] - (max(value, peak - 8) + 4) / 4) < 1e-3
+
+
+def test_csv_quotes_only_where_needed(spark, tmp_path):
+    from valora.sources.files import write_csv
+
+    write_csv(spark.createDataFrame([("", "a b", 'say "x"', "1;2")], "a string, b string, c string, d string"),
+              str(tmp_path / "out"))
+    text = "".join(p.read_text() for p in (tmp_path / "out").glob("part-*"))
+    assert text == 'a;b;c;d\n;a b;"say ""x""";"1;2"\n'
+
+
+def test_saved_dictionary_encodes_new_rows_unchanged(spark, tmp_path):
+    from valora.operators.dictionaries import apply_dictionary, fit_dictionary, save_dictionary
+
+    known = spark.createDataFrame([("b", 10), ("a", 9), (None, None), ("b", 10)], "name string, n int")
+    saved = save_dictionary(fit_dictionary(known, ["name", "n"]), str(tmp_path / "codes"))
+    new = spark.createDataFrame([("b", 9), ("A", 10), ("a", 11), (None, None)], "name string, n int")
+    got = {(r.name, r.n, r.name_code, r.n_code) for r in apply_dictionary(new, saved, ["name", "n"]).collect()}
+    assert got == {("b", 9, 1, 0), ("A", 10, None, 1), ("a", 11, 0, None), (None, None, None, None)}
+
+
+def test_unknown_passenger_codes_are_counted(spark):
+    from valora.operators.cleaning import unknown_categories
+
+    df = spark.createDataFrame([("male", "S"), ("Male", "X"), (None, None), ("female", "s")], "sex string, embarked string")
+    assert {r["column"]: r["rows"] for r in unknown_categories(df).collect()} == {"sex": 1, "embarked": 2}
+
+
+def test_requests_take_the_gazetteer_spelling(spark):
+    from valora.plans.valuation import usable_requests
+
+    # made-up request for the test
+    request = spark.createDataFrame([(1, "stor gatan", 5, 50.0, 2.0, 1000.0, 10.0, 1.0, 1950)],
+                                    "request_id long, street_name string, number int, sqm double, rooms double, "
+                                    "monthly_fee double, monthly_cost double, floor double, year_built int")
+    gazetteer = spark.createDataFrame([(7, "StorGatan", 5, 59.0, 18.0)],
+                                      "address_id long, street_name string, number int, lat double, lon double")
+    assert [r.street_key for r in usable_requests(request, gazetteer).collect()] == ["StorGatan"]

@@ -45,3 +45,30 @@ def test_global_positions_spread_rows_over_slices(spark, sf001):
     files = [f.rsplit("-c000", 1)[0] for f in positioned.inputFiles()]
     assert len(set(files)) > 1
     assert positioned.select("pos").distinct().count() == n
+
+
+def test_page_bodies_are_never_shuffled(spark, sf001):
+    """With broadcasts off, no exchange or sort of the page jobs holds the html column."""
+    import re
+
+    from valora.jobs import pages
+
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        fetched = read_table(spark, sf001, "fetched_pages")
+        for df in (pages.parse_listing_pages(fetched), pages.search_page_plan(spark, sf001),
+                   pages.search_pages_until_stale(spark, sf001), pages.discover_links(spark, sf001)):
+            formatted = df._sc._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+            moved = [part for part in formatted.split("\n\n") if re.search(r"\) (Exchange|Sort)\b", part)]
+            assert moved and not any(re.search(r"\bhtml#", part) for part in moved)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_model_filter_reaches_the_prediction_log_scan(spark, sf001):
+    from valora.jobs.reports import classifier_report, price_metrics
+
+    assert "EqualTo(model,price)" in plan_text(price_metrics(spark, sf001))
+    plan = plan_text(classifier_report(spark, sf001))
+    assert "In(model, [survival,variety])" in plan

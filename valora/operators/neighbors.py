@@ -65,11 +65,15 @@ def _vote(top: DataFrame) -> DataFrame:
         .select("_qid", F.col("_label").alias("prediction"))
 
 
-def _start_radius(spread: dict, grid: list[str], n_train: int, k: int) -> float:
-    """A radius whose 3 x 3 cell block holds about ``8 k`` training rows if they were spread evenly."""
-    area = max(spread[grid[0]], 1e-9) * max(spread[grid[1]], 1e-9)
-    side = (area * 8.0 * k / max(n_train, 1)) ** 0.5 / 3.0
-    return max(side, 1e-6)
+def _start_radius(train: DataFrame, spread: dict, grid: list[str], n_train: int, k: int) -> float:
+    """A radius whose 3 x 3 cell block holds about ``8 k`` training rows where most rows lie.
+
+    The density is that of the box between the 10% and 90% quantiles of both grid
+    features, so a few far-off values don't widen the cells.
+    """
+    ends = train.agg(*[F.percentile_approx(F.col(g).cast("double"), [0.1, 0.9]).alias(f"_{i}") for i, g in enumerate(grid)]).first()
+    sides = [(e[1] - e[0] if e else 0.0) or spread[g] or 1e-9 for e, g in zip(ends, grid)]
+    return max((sides[0] * sides[1] * 8.0 * k / max(0.64 * n_train, 1)) ** 0.5 / 3.0, 1e-6)
 
 
 def knn_classify(train: DataFrame, queries: DataFrame, features: list[str], k: int = 5, id_col: str = "id",
@@ -96,7 +100,7 @@ def knn_classify(train: DataFrame, queries: DataFrame, features: list[str], k: i
     reduced = spark.read.parquet(reduced_path)
     n_train = reduced.count()
     # dense regions settle at once, sparse ones widen 4x per pass
-    r = radius or _start_radius(spread, grid, n_train, k)
+    r = radius or _start_radius(reduced, spread, grid, n_train, k)
     cover = max(spread[g] for g in grid) + 1.0
     pending_path = f"{work}/pending_0"
     queries.select(id_col, *features).write.mode("overwrite").parquet(pending_path)
@@ -133,7 +137,7 @@ def knn_classify_approx(train: DataFrame, queries: DataFrame, features: list[str
     spread = _spread(train, features)
     grid = grid or sorted(features, key=lambda c: -spread[c])[:2]
     reduced = _dedupe_vectors(train, features, id_col, k)
-    r = radius or APPROX_WIDTH * _start_radius(spread, grid, train.count(), k)
+    r = radius or APPROX_WIDTH * _start_radius(train, spread, grid, train.count(), k)
     top = _top_k(_candidates(queries, reduced, features, grid, r, id_col, label_col), k)
     voted = _vote(top)
     majority = train.groupBy(label_col).agg(F.count(F.lit(1)).alias("n")) \

@@ -21,12 +21,12 @@ from valora.operators.timeseries import macro_monthly, month_lookup_join
 FEATURE_COLUMNS = ["link", "area", "street_name", "brf", "agency"] + list(FEATURE_BOUNDS) + ["geo_status"]
 
 
-def scale_features(df: DataFrame) -> DataFrame:
-    """Scale the 14 numeric features with their fixed bounds into the feature layout."""
+def scale_features(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Scale the 14 numeric features with their fixed bounds into the feature layout, followed by columns to ``keep``."""
     return df.select(
         "link", "area", "street_name", "brf", "agency",
         *[scale_feature(c).alias(c) for c in FEATURE_BOUNDS],
-        "geo_status",
+        "geo_status", *(keep or []),
     )
 
 
@@ -73,13 +73,13 @@ def housing_features_full(listings: DataFrame, macro: DataFrame, gazetteer: Data
 
 
 def housing_features_daily(listings: DataFrame, stored: DataFrame, macro: DataFrame,
-                           gazetteer: DataFrame) -> FeatureRun:
+                           gazetteer: DataFrame, keep_month: bool = False) -> FeatureRun:
     """Daily features: reuse coordinates known from stored features, geocode only the rest.
 
     Known coordinates are looked up on the raw rows (before the number is
     filled) and carried through cleaning; rows with both coordinates known get
     ``geo_status = 'known'`` and are not rounded; the others are resolved in
-    the gazetteer.
+    the gazetteer. With ``keep_month`` the first day of the sale month is kept as ``month``.
     """
     raw = listings.where(~is_header())
     known = known_coordinates(raw, coordinate_maps(stored)).drop("street_clean")
@@ -90,5 +90,5 @@ def housing_features_daily(listings: DataFrame, stored: DataFrame, macro: DataFr
         .withColumn("lon", F.when(has_known, F.col("known_lon")).otherwise(F.col("_glon"))) \
         .withColumn("geo_status", F.when(has_known, F.lit("known")).otherwise(F.col("_gstatus"))) \
         .drop("known_lat", "known_lon", "_glat", "_glon", "_gstatus")
-    dated = located.withColumn("sold_date", date_to_float("sold_date"))
-    return FeatureRun(scale_features(dated), cleaning)
+    dated = located.withColumn("month", F.trunc("sold_date", "month")).withColumn("sold_date", date_to_float("sold_date"))
+    return FeatureRun(scale_features(dated, ["month"] if keep_month else None), cleaning)
