@@ -245,7 +245,7 @@ def test_log_mel_equals_a_direct_transform(spark):
 def test_csv_quotes_only_where_needed(spark, tmp_path):
     from valora.sources.files import write_csv
 
-    write_csv(spark.createDataFrame([("", "a b", 'say "x"', "1;2")], "a string, b string, c string, d string"),
+    write_csv(spark.createDataFrame([("", "a b", 'say "x"', "1;2")], "a string, b string, c string, d string").coalesce(1),
               str(tmp_path / "out"))
     text = "".join(p.read_text() for p in (tmp_path / "out").glob("part-*"))
     assert text == 'a;b;c;d\n;a b;"say ""x""";"1;2"\n'
