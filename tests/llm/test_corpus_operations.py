@@ -149,6 +149,17 @@ def test_main_text_of_a_page(spark):
     assert found == {1: "Head & line\n\nOne two three\n\nFour", 2: "", 3: ""}
 
 
+def test_long_paragraphs_of_a_page_without_article():
+    rng = random.Random(6)
+    table = np.array(pagetext.LABELLED_BLOCKS, dtype=float)
+    tree = pagetext.learn_tree(table[:, :-1], table[:, -1])
+    long, other = made_up_words(rng, 300), made_up_words(rng, 45)
+    links = "".join(f"<a href=x>{w}</a> " for w in made_up_words(rng, 60).split())
+    assert pagetext.main_text(f"<p>{long}</p>", tree) == long
+    page = f"<div><a href=x>Home</a></div><p>{long}</p><h2>Next part</h2><p>{other}</p><p>{links}</p><div><a href=x>Top</a></div>"
+    assert pagetext.main_text(page, tree) == f"{long}\n\nNext part\n\n{other}"
+
+
 def test_repeated_line_runs(spark):
     a, b, c = (" ".join(f"{x}{i}" for i in range(20)) for x in "abc")
     texts = [f"{a}\n{b}\n\n{c}\nfirst", f"intro\n{a}\n{b}\n{c}\nown", f"{a}\n{b}", None, "", f"{a}\n{b}\n{c}\n{a}\n{b}\n{c}"]

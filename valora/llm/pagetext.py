@@ -51,6 +51,11 @@ LABELLED_BLOCKS = [
     (PLAIN, 15, 0.9, 60, 0.0, 12, 1.0, 0), (PLAIN, 40, 0.8, 2, 1.0, 30, 0.9, 0), (PLAIN, 4, 0.5, 70, 0.0, 3, 0.7, 0),
     (PLAIN, 6, 0.0, 4, 1.0, 0, 0.0, 0), (PLAIN, 5, 0.0, 3, 0.0, 4, 0.0, 0), (PLAIN, 4, 0.0, 50, 0.0, 2, 0.0, 0),
     (PLAIN, 7, 0.0, 25, 0.0, 0, 0.0, 0), (PLAIN, 12, 0.6, 40, 0.0, 45, 0.0, 0),
+    (PLAIN, 300, 0.0, 5, 0.0, 0, 0.0, 1), (PLAIN, 200, 0.0, 0, 0.0, 0, 0.0, 1), (PLAIN, 120, 0.05, 6, 0.0, 4, 0.0, 1),
+    (PLAIN, 90, 0.1, 2, 1.0, 12, 0.0, 1), (PLAIN, 60, 0.0, 90, 0.0, 3, 1.0, 1), (PLAIN, 45, 0.0, 0, 0.0, 8, 0.0, 1),
+    (PLAIN, 40, 0.2, 70, 0.0, 25, 0.0, 1), (PLAIN, 38, 0.0, 4, 0.0, 2, 0.0, 1), (PLAIN, 150, 0.9, 5, 0.0, 0, 0.0, 0),
+    (PLAIN, 80, 0.95, 60, 0.0, 3, 0.0, 0), (PLAIN, 60, 0.7, 80, 0.0, 40, 0.0, 0),
+    (PLAIN, 9, 0.0, 3, 1.0, 0, 0.0, 0), (PLAIN, 13, 0.0, 2, 1.0, 3, 1.0, 0), (PLAIN, 11, 0.0, 8, 0.0, 0, 0.0, 0),
 ]
 
 
