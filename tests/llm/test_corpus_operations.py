@@ -160,6 +160,20 @@ def test_long_paragraphs_of_a_page_without_article():
     assert pagetext.main_text(page, tree) == f"{long}\n\nNext part\n\n{other}"
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<div class='content-sidebar-wrap'><main><p>Own text</p></main><div class=sidebar><p>Other</p></div></div>", "Own text"),
+    ("<div class='has-sidebar'><h1>Head</h1><article><p>Own text</p></article></div>", "Own text"),
+    ("<form id=page><div id='header-and-menu'><ul><li><a href=x>Home</a></ul><article><p>Own text</p></article></div></form>", "Own text"),
+    ("<main><div class='with-related'><article><p>Own text</p></article></div></main>", "Own text"),
+    ("<article><p>Own text</p><div class=related><article><p>Teaser</p></article></div></article>", "Own text"),
+    ("<article><p>Own text</p></article><div id=comments><article><p>Nice!</p></article></div>", "Own text"),
+    ("<aside><article><p>Teaser</p></article></aside><main><p>Own text</p></main>", "Own text"),
+])
+def test_side_words_around_the_main_text(page, text):
+    table = np.array(pagetext.LABELLED_BLOCKS, dtype=float)
+    assert pagetext.main_text(page, pagetext.learn_tree(table[:, :-1], table[:, -1])) == text
+
+
 def test_repeated_line_runs(spark):
     a, b, c = (" ".join(f"{x}{i}" for i in range(20)) for x in "abc")
     texts = [f"{a}\n{b}\n\n{c}\nfirst", f"intro\n{a}\n{b}\n{c}\nown", f"{a}\n{b}", None, "", f"{a}\n{b}\n{c}\n{a}\n{b}\n{c}"]

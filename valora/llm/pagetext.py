@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html.parser import HTMLParser
 
 import numpy as np
@@ -32,6 +33,8 @@ SIDE_NAMES = frozenset(
     "alert popup modal menu nav navbar navigation breadcrumb breadcrumbs sidebar aside widget footer header masthead comment "
     "comments reply replies discussion disqus related recommended share sharing social subscribe subscription newsletter "
     "login signup search pagination pager toolbar complementary contentinfo".split())
+# Those of them that name what readers wrote about the text.
+COMMENT_NAMES = frozenset("comment comments reply replies discussion disqus".split())
 
 SIDE, PLAIN, ARTICLE = -1, 0, 1
 
@@ -88,13 +91,35 @@ def decide(tree: tuple | int, row: tuple) -> int:
     return tree
 
 
+@dataclass(slots=True)
+class _Region:
+    """An element that may hold a region; ``kind`` is known once the page has ended.
+
+    ``main`` marks one that begins main text, ``side`` one that begins side text, ``article`` one that is or stands in
+    an article. In an element that is ``apart``, an article is a comment or a teaser.
+    """
+
+    tag: str
+    around: _Region | None
+    main: bool
+    side: bool
+    article: bool
+    apart: bool
+    kind: int = PLAIN
+
+
 class _Blocks(HTMLParser):
-    """Collects (region, text, linked words) of a page's text blocks in order."""
+    """Collects (innermost region element, text, linked words) of a page's text blocks in order.
+
+    Class words also name the layout of a whole page, as in ``has-sidebar``. They don't count for an element
+    that turns out to hold the main text, so regions are known at the end of the page only.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[int, str, int]] = []
-        self.open: list[tuple[str, int]] = []
+        self.blocks: list[tuple[_Region | None, str, int]] = []
+        self.regions: list[_Region] = []
+        self.open: list[_Region] = []
         self.text: list[str] = []
         self.linked, self.in_link, self.silent = 0, False, ""
 
@@ -102,7 +127,7 @@ class _Blocks(HTMLParser):
         if self.text:
             words = " ".join("".join(self.text).split())
             if words:
-                self.blocks.append((self.open[-1][1] if self.open else PLAIN, words, self.linked))
+                self.blocks.append((self.open[-1] if self.open else None, words, self.linked))
             self.text = []
         self.linked = 0
 
@@ -119,15 +144,33 @@ class _Blocks(HTMLParser):
             self.end_block()
             self.in_link = False
         if tag in REGION_TAGS:
-            self.open.append((tag, self.region(tag, attrs)))
-
-    def region(self, tag: str, attrs: list) -> int:
-        around = self.open[-1][1] if self.open else PLAIN
+            self.regions.append(self.region(tag, attrs))
+            self.open.append(self.regions[-1])
+
+    def region(self, tag: str, attrs: list) -> _Region:
+        around = self.open[-1] if self.open else None
+        article, apart = (around.article, around.apart) if around else (False, False)
+        if tag == "main" or tag == "article" and not apart:
+            outer = around
+            while outer and not outer.main:
+                if outer.tag not in SIDE_TAGS or outer.tag == "form":
+                    outer.side = False
+                outer = outer.around
+            return _Region(tag, around, True, False, tag == "article", False)
         named = {w for k, v in attrs if k in ("class", "id", "role") and v for w in re.split(r"[^a-z]+", v.lower())}
-        if around == SIDE or tag in SIDE_TAGS or named & SIDE_NAMES and tag not in ("article", "main") \
-                or tag == "header" and around != ARTICLE:
-            return SIDE
-        return ARTICLE if tag in ("article", "main") else around
+        side = tag in SIDE_TAGS or tag != "article" and bool(named & SIDE_NAMES)
+        apart = apart or tag == "aside" or side and (article or bool(named & COMMENT_NAMES))
+        return _Region(tag, around, False, side, article, apart)
+
+    def found(self) -> list[tuple[int, str, int]]:
+        """Region, text and linked words of all blocks, at the end of the page."""
+        for region in self.regions:
+            around = region.around.kind if region.around else PLAIN
+            if region.side or region.tag == "header" and around != ARTICLE:
+                region.kind = SIDE
+            else:
+                region.kind = ARTICLE if region.main else around
+        return [(region.kind if region else PLAIN, text, linked) for region, text, linked in self.blocks]
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         if tag in BLOCK_TAGS or tag == "br":
@@ -144,7 +187,7 @@ class _Blocks(HTMLParser):
             self.end_block()
         if tag in REGION_TAGS:
             for i in range(len(self.open) - 1, -1, -1):
-                if self.open[i][0] == tag:
+                if self.open[i].tag == tag:
                     del self.open[i:]
                     break
 
@@ -166,7 +209,7 @@ def text_blocks(html: str) -> list[tuple[int, str, int]]:
     parser.feed(html[:start] if start >= 0 and _OPEN_TAG.match(html, start) else html)
     parser.close()
     parser.end_block()
-    return parser.blocks
+    return parser.found()
 
 
 def main_text(html: str | None, tree: tuple | int) -> str:
