@@ -104,6 +104,20 @@ def test_near_duplicates_match_all_pairs(spark, docs):
     assert len(stay) == len({g for g, s in zip(group, sets) if s}) + sum(not s for s in sets)
 
 
+def test_near_copies_of_a_widely_quoted_text_are_neighbours(spark):
+    """Classes 0 and 1 agree in most minima; the others quote them and share all their buckets."""
+    rng = np.random.default_rng(3)
+    low = rng.integers(0, 1 << neardup.BITS, (2_000, neardup.MINIMA), dtype=np.uint64)
+    agree = rng.random(low.shape) < np.where(np.arange(len(low)) < 2, 0.82, 0.37)[:, None]
+    low = np.where(agree, low[0], low)
+    per_long = 64 // neardup.BITS
+    shifts = np.arange(per_long, dtype=np.uint64) * np.uint64(neardup.BITS)
+    packed = (low.reshape(len(low), -1, per_long) << shifts).sum(axis=2, dtype=np.uint64).view(np.int64)
+    classes = spark.createDataFrame([(i, [1, 2, 3, 4], p.tolist()) for i, p in enumerate(packed)],
+                                    "digest long, bands array<long>, packed array<long>")
+    assert {0, 1} in [{r.digest, r.centre} for r in neardup.neighbours(classes).collect()]
+
+
 def test_benchmark_hits_match_brute_force(spark):
     rng = random.Random(2)
     items = [made_up_words(rng, n, 4) for n in (0, 1, 3, 6, 9, 9)] + [None]

@@ -3,8 +3,9 @@
 1. Every text becomes a set of hashed word shingles, and the set a row of minima. Bands of
    minima name buckets; the low bits of all minima are packed into a short signature.
 2. Texts with equal sets are one class from here on, however many there are.
-3. In each bucket, classes are compared with two of its members only, by the bits their signatures
-   share. Loosely similar ones make up a neighbourhood: links are only possible inside one.
+3. In each bucket, classes are compared with two of its members, by the bits their signatures share.
+   Those that are like neither go on in smaller buckets, named by further minima, until none is left.
+   Loosely similar ones make up a neighbourhood: links are only possible inside one.
 4. Inside a neighbourhood the full sets are compared, in blocks of bounded volume. Each block
    reports no more links than it has members.
 5. Links make components.
@@ -13,6 +14,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +33,11 @@ BITS = 4
 # Estimated similarity that makes two classes neighbours. The estimate's standard deviation is 0.04
 # at most, so linked classes (0.75 or more) always pass.
 NEAR = 0.5
+# What is linked to a class this similar to a centre is the centre's neighbour as well.
+SAFE = 0.75
+# A bucket that is not worked off is dealt into smaller ones in so many ways, each by so many further minima.
+# Linked classes stay together in more than one way on average, classes that are no neighbours mostly in fewer.
+WAYS, FURTHER = 3, 2
 # A neighbourhood with more sets or shingles than this is compared block by block (about).
 BLOCK_SETS, BLOCK_SHINGLES = 200, 1_000_000
 
@@ -132,6 +139,49 @@ def estimated_similarity(a: Column, b: Column) -> Column:
     return (share - 2.0 ** -BITS) / (1 - 2.0 ** -BITS)
 
 
+def _smaller_buckets(bucket: Column, packed: Column) -> Column:
+    """Names of the buckets into which a bucket's member is dealt, by minima that the bucket's name chooses."""
+    def low_bits(way: int, k: int) -> Column:
+        at = F.pmod(F.xxhash64(bucket, F.lit(way), F.lit(k)), F.lit(MINIMA)).cast("int")
+        long = F.get(packed, F.floor(at / (64 // BITS)).cast("int"))
+        return F.call_function("shiftrightunsigned", long, at % (64 // BITS) * BITS).bitwiseAND(F.lit((1 << BITS) - 1))
+    return F.array(*(F.xxhash64(bucket, F.lit(way), *(low_bits(way, k) for k in range(FURTHER))) for way in range(WAYS)))
+
+
+def neighbours(classes: DataFrame) -> DataFrame:
+    """Pairs ``digest``, ``centre`` of loosely similar classes that connect whatever may be linked.
+
+    ``classes`` has ``digest``, ``bands`` and ``packed``. A bucket is worked off when all its members are near one of
+    its centres. Until then, its members are dealt into smaller buckets; those near a centre are ``placed``: they
+    are still compared with new centres, but are none themselves.
+    """
+    bits = classes.select("digest", "packed")
+    others = bits.select(F.col("digest").alias("centre"), F.col("packed").alias("other"))
+    members = classes.select("digest", F.explode("bands").alias("bucket"), F.lit(False).alias("placed"))
+    found = []
+    while not found or members.head(1):
+        place = F.when(~F.col("placed"), F.xxhash64("digest", "bucket"))
+        centres = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min_by("digest", place).alias("one"),
+                                                F.max_by("digest", place).alias("two")).where("n > 1 and one is not null")
+        compared = stored(members.join(centres, "bucket"), "compared")
+        candidates = compared.select("digest", F.explode(F.array("one", "two")).alias("centre")).where("digest <> centre").distinct()
+        near = stored(candidates.join(bits, "digest").join(others, "centre").select(
+            "digest", "centre", estimated_similarity(F.col("packed"), F.col("other")).alias("similarity"))
+            .where(F.col("similarity") >= NEAR), "near")
+        found.append(near.select("digest", "centre"))
+
+        # Two centres are all it takes to compare three members with each other.
+        rest = compared.where("n > 3 and digest <> one and digest <> two") \
+            .join(near.withColumnRenamed("centre", "one"), ["digest", "one"], "left") \
+            .where(F.col("similarity").isNull() | (F.col("similarity") < SAFE)) \
+            .select("digest", "bucket", (F.col("placed") | F.col("similarity").isNotNull()).alias("placed"))
+        unfinished = rest.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.bool_and("placed").alias("done")) \
+            .where("n > 1 and not done").select("bucket")
+        members = stored(rest.join(unfinished, "bucket").join(bits, "digest").select(
+            "digest", F.explode(_smaller_buckets(F.col("bucket"), F.col("packed"))).alias("bucket"), "placed"), "members")
+    return reduce(DataFrame.unionByName, found)
+
+
 def linked_pairs(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
     """Links that connect whatever full comparison connects: at most one per set."""
     n = len(sets)
@@ -204,16 +254,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75, text: st
         F.min("doc_id").alias("doc_id"), F.min("row").alias("row"), F.max("n_shingles").alias("n_shingles"),
         F.first("bands").alias("bands"), F.first("packed").alias("packed")), "classes")
 
-    members = classes.select("digest", F.explode("bands").alias("bucket"))
-    place = F.xxhash64("digest", "bucket")
-    centres = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min_by("digest", place).alias("one"),
-                                            F.max_by("digest", place).alias("two")).where("n > 1")
-    candidates = members.join(centres, "bucket").select("digest", F.explode(F.array("one", "two")).alias("centre")) \
-        .where("digest <> centre").distinct()
-    bits = classes.select("digest", "packed")
-    near = candidates.join(bits, "digest").join(bits.select(F.col("digest").alias("centre"), F.col("packed").alias("other")), "centre") \
-        .where(estimated_similarity(F.col("packed"), F.col("other")) >= NEAR).select("digest", "centre")
-    around = connected_components(near).withColumnRenamed("node", "digest")
+    around = connected_components(neighbours(classes)).withColumnRenamed("node", "digest")
 
     grouped = around.join(classes.select("digest", "row", "n_shingles"), "digest")
     volumes = grouped.groupBy("label").agg(F.greatest(
