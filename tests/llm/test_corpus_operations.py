@@ -196,6 +196,14 @@ def test_repeated_line_runs(spark):
     assert found == {0: texts[0], 1: "intro\nown", 2: texts[2], 3: None, 4: "", 5: ""}
 
 
+def test_repeated_lines_with_other_white_space_around(spark):
+    a, b = (" ".join(f"{x}{i}" for i in range(30)) for x in "ab")
+    texts = [f"{a}\n{b}\nfirst", f"{a}\r\n{b}\r\nsecond", f"\t{a} \v\n\t\t{b}\f\nthird"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.text for r in repeatedlines.delete_repeated_lines(table).collect()}
+    assert found == {0: texts[0], 1: "second", 2: "third"}
+
+
 def test_quality_on_held_out_texts(spark):
     rng = random.Random(4)
     rows = [(i, made_up_words(rng, 30) if i % 2 else " ".join(w + "!!" for w in made_up_words(rng, 30).split())) for i in range(200)]

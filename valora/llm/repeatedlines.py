@@ -80,7 +80,7 @@ def delete_repeated_lines(docs: DataFrame, least_words: int = 50, text: str = "t
     """
     keyed = docs.drop("n_lines", "deleted").withColumn("_row", F.xxhash64("doc_id", text))
     lines = F.filter(F.transform(F.split(text, "\n"), lambda line, i: F.struct(
-        i.alias("at"), F.xxhash64(F.trim(line)).alias("name"),
+        i.alias("at"), F.xxhash64(F.btrim(line, F.lit(" \t\n\v\f\r"))).alias("name"),
         F.size(F.filter(F.split(line, r"[\x20\x09-\x0D]+"), lambda w: w != "")).alias("words"))), lambda line: line["words"] > 0)
     named = stored(keyed.where(F.col(text).isNotNull()).select("doc_id", "_row", lines.alias("lines")), "lines")
     runs = stored(named.select("doc_id", "_row", F.explode(_shortest_runs(F.col("lines"), least_words)).alias("run"))
