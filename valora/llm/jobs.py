@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from valora.llm import chat, decontamination, mixing, neardup, pagetext, quality, repeatedlines, sharding, suffixmodel, vectorsearch
+from valora.llm import chat, decontamination, mixing, neardup, pagetext, quality, repeatedlines, sharding, suffixmodel, vectorsearch, whitening
 from valora.llm.storage import small_table, stored
 from valora.sources.tables import read_table
 
@@ -124,3 +124,19 @@ def remove_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return repeatedlines.delete_repeated_lines(docs).select(
         "doc_id", "n_lines", F.size("deleted").alias("n_deleted"), "deleted", "text")
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding in 32 uncorrelated components of variance 1, one row each, with how well the whole is whitened.
+
+    Embeddings are taken on a grid of 1/64; the offset keeps grid numbers positive.
+    """
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    rows, model = whitening.whitened(vectors, "embedding", components=32, cells=64, offset=1_000_000)
+    n, shares, error = 0, [], 0.0
+    if model is not None:
+        n, shares = model.n, [float(v) / model.total_variance for v in model.variances]
+        error = whitening.identity_error(rows, n, len(shares)) if shares else 0.0
+    return rows.select("row.vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(F.lit(shares).cast("array<double>"), F.col("at")).alias("explained"), F.lit(error).alias("identity_error"))
