@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from valora.llm import chat, decontamination, mixing, neardup, pagetext, quality, repeatedlines, sharding, suffixmodel, vectorsearch, whitening
+from valora.llm import chat, decontamination, mixing, neardup, pagetext, quality, repeatedlines, sharding, suffixmodel, urlfilter, vectorsearch, whitening
 from valora.llm.storage import small_table, stored
 from valora.sources.tables import read_table
 
@@ -140,3 +140,19 @@ def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("row.vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
         "vec_id", (F.col("at") + 1).alias("component"), F.lit(n).cast("long").alias("n"), "deviation", "whitened",
         F.get(F.lit(shares).cast("array<double>"), F.col("at")).alias("explained"), F.lit(error).alias("identity_error"))
+
+
+# Host and path of the urls that are allowed or blocked.
+URL_RULES = [("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "example.org", "/en/1"),
+             ("allow", "com", "/fr/"), ("block", "com", "/de/")]
+
+
+def judge_page_urls(pages: DataFrame, redirects: DataFrame) -> DataFrame:
+    """Whether the url of every page is allowed, by rules for it or for its aliases.
+
+    Aliases are the ``source`` and ``target`` of ``redirects`` and the canonical addresses that pages declare.
+    """
+    rules = small_table(pages.sparkSession, URL_RULES, urlfilter.RULES)
+    links = redirects.select("source", "target").unionByName(urlfilter.declared_links(pages))
+    return urlfilter.judge_urls(pages.select("page_id", "url"), rules, links).select(
+        "row.page_id", "host", "path", "rule", "verdict")
