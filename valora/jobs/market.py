@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from valora.functions.scaling import FEATURE_BOUNDS
 from valora.jobs.listings import daily_feature_table
 from valora.jobs.price import price_model
 from valora.operators.cleaning import clean_listings
 from valora.operators.dictionaries import apply_dictionary, fit_dictionary, save_dictionary
 from valora.operators.models import CATEGORICAL_FEATURES, LABEL, NUMERIC_FEATURES
-from valora.plans.housing import housing_features_daily
+from valora.plans.housing import housing_features_daily, housing_features_full
 from valora.session import scratch_dir
+from valora.sources.bucketed import BucketedTable, table_path
 from valora.sources.tables import read_table
 
 
@@ -72,9 +77,50 @@ def geocode_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     share = [F.avg((F.col("geo_status") == s).cast("double")).alias(s) for s in ("known", "found", "miss")]
     figures = daily_feature_table(spark, data_dir).groupBy("area").agg(F.count(F.lit(1)).alias("n"), *share)
-    path = scratch_dir(spark, "geocode_coverage")
-    figures.withColumn("run_at", F.current_timestamp()).write.parquet(path)
-    return spark.read.parquet(path).drop("run_at")
+    run = f"{table_path(spark, 'geocode_coverage', data_dir)}/run_at={dt.datetime.now(dt.timezone.utc):%Y-%m-%dT%H-%M-%S.%f}"
+    figures.write.parquet(run)
+    return spark.read.parquet(run)
+
+
+def geocode_coverage_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The figures of all runs of ``geocode_coverage`` so far, with the text ``run_at``."""
+    path = table_path(spark, "geocode_coverage", data_dir)
+    return spark.read.schema("area string, n long, known double, found double, miss double, run_at string").parquet(path)
+
+
+STORE_COLUMNS = "link string, area string, street_name string, brf string, agency string, " + \
+    ", ".join(f"{c} double" for c in FEATURE_BOUNDS) + ", geo_status string, scraped_at timestamp"
+
+
+def feature_store(spark: SparkSession, path: str) -> BucketedTable:
+    """The table of housing features at ``path``, one row per link."""
+    return BucketedTable(spark, path, ["link"], T.StructType.fromDDL(STORE_COLUMNS))
+
+
+def add_scraped_rows(spark: SparkSession, path: str, listings: DataFrame, macro: DataFrame, gazetteer: DataFrame) -> int:
+    """One daily run: turn newly scraped rows into features and put them into the feature table at ``path``.
+
+    Of a link's rows, the one scraped last stays. A row that cleaning rejects changes nothing.
+    """
+    rows = housing_features_full(listings, macro, gazetteer, keep=["scraped_at"]).rows
+    return feature_store(spark, path).upsert(rows, newest="scraped_at")
+
+
+def housing_feature_store(spark: SparkSession, data_dir: str, runs: int = 4, path: str | None = None) -> DataFrame:
+    """All listing rows put into one feature table by several runs, each over the next period of scraping times.
+
+    Every run opens the table that the one before left. Without a ``path`` a new table is started.
+    """
+    listings, macro, gazetteer = (read_table(spark, data_dir, t) for t in ("listing_rows", "macro_series", "gazetteer"))
+    path = path or scratch_dir(spark, "housing_feature_store")
+    scraped = F.unix_micros("scraped_at")
+    first, last = listings.agg(F.min(scraped), F.max(scraped)).head()
+    period = 0 if first is None else (last - first) // runs + 1
+    for run in range(runs if period else 1):
+        # Rows without a time belong to the first run.
+        here = F.coalesce(F.floor((scraped - F.lit(first)) / F.lit(period)), F.lit(0)) == run if period else F.lit(True)
+        add_scraped_rows(spark, path, listings.where(here), macro, gazetteer)
+    return feature_store(spark, path).read()
 
 
 def price_training_set(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,13 +63,17 @@ def _gazetteer_lookup(rows: DataFrame, gazetteer: DataFrame, digits: int = 6) ->
         .drop("_lookup", "_gstreet", "_gnum", "_gp")
 
 
-def housing_features_full(listings: DataFrame, macro: DataFrame, gazetteer: DataFrame) -> FeatureRun:
-    """Bulk features: clean, attach the month's economy, geocode and scale every valid row."""
-    cleaning = clean_listings(listings)
+def housing_features_full(listings: DataFrame, macro: DataFrame, gazetteer: DataFrame,
+                          keep: list[str] | None = None) -> FeatureRun:
+    """Bulk features: clean, attach the month's economy, geocode and scale every valid row.
+
+    ``keep`` lists raw columns carried through.
+    """
+    cleaning = clean_listings(listings, keep)
     located = _gazetteer_lookup(_enrich(cleaning.rows, macro), gazetteer) \
         .withColumnsRenamed({"_glat": "lat", "_glon": "lon", "_gstatus": "geo_status"})
     dated = located.withColumn("sold_date", date_to_float("sold_date"))
-    return FeatureRun(scale_features(dated), cleaning)
+    return FeatureRun(scale_features(dated, keep), cleaning)
 
 
 def housing_features_daily(listings: DataFrame, stored: DataFrame, macro: DataFrame,
