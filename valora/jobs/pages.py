@@ -12,12 +12,13 @@ from valora.operators import pages as P
 from valora.operators.cleaning import is_header
 from valora.operators.stats import high_watermark
 from valora.session import scratch_dir
+from valora.sources.rowranges import read_spread
 from valora.sources.snapshots import SnapshotTable
 from valora.sources.tables import FETCHED_PAGES_SCHEMA, read_table
 
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "fetched_pages")
+    return read_spread(spark, f"{data_dir.rstrip('/')}/fetched_pages.parquet", columns=FETCHED_PAGES_SCHEMA.names)
 
 
 def _listing_parsed(spark: SparkSession, data_dir: str, keep=None) -> DataFrame:
@@ -72,16 +73,20 @@ def page_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.schema_drift(_listing_parsed(spark, data_dir))
 
 
-def parse_listing_pages(pages: DataFrame) -> DataFrame:
-    """Latest successful fetch per url of listing pages, as raw sale-event rows."""
+def parse_listing_pages(pages: DataFrame, fetches: DataFrame | None = None) -> DataFrame:
+    """Latest successful fetch per url of listing pages, as raw sale-event rows.
+
+    The latest fetches are chosen from ``fetches``, the same table read by Spark's own reader, and joined to the parsed
+    pages: if that list is small enough to broadcast, every page is worked off in the task that reads it.
+    """
+    latest = P.latest_page_ids(P.successful(pages if fetches is None else fetches, "listing"))
     parsed = P.parse_pages(P.successful(pages, "listing"), P.LISTING_RULES, keep=["page_id", "url", "fetched_at"])
-    return P.listing_records(P.latest_fetch(parsed))
+    return P.listing_records(parsed.join(latest, "page_id", "left_semi"))
 
 
 def listing_page_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bulk job: parse listing pages (declared schema) and write the raw listing table."""
-    pages = spark.read.schema(FETCHED_PAGES_SCHEMA).parquet(f"{data_dir.rstrip('/')}/fetched_pages.parquet")
-    rows = parse_listing_pages(pages).drop("fetched_at")
+    """Bulk job: parse listing pages and write the raw listing table."""
+    rows = parse_listing_pages(_pages(spark, data_dir), read_table(spark, data_dir, "fetched_pages")).drop("fetched_at")
     table = SnapshotTable(spark, scratch_dir(spark, "listing_page_parse"))
     return table.read(table.write(rows))
 

@@ -65,6 +65,12 @@ def latest_fetch(parsed: DataFrame, key: str = "url") -> DataFrame:
     return parsed.groupBy(F.col(key).alias("_key")).agg(latest.alias("_row")).select("_row.*")
 
 
+def latest_page_ids(fetches: DataFrame, key: str = "url") -> DataFrame:
+    """``page_id`` of the latest fetch per ``key``, from narrow columns only."""
+    latest = F.max_by("page_id", F.struct("fetched_at", "page_id"))
+    return fetches.groupBy(F.col(key).alias("_key")).agg(latest.alias("page_id")).select("page_id")
+
+
 def url_path(url: Column) -> Column:
     """The url without scheme and host."""
     return F.regexp_replace(url, "^[A-Za-z][A-Za-z0-9+.-]*://[^/]*", "")

@@ -1,25 +1,25 @@
 """Incremental ingest of fetched pages as a Structured Streaming job.
 
-Fetched pages arrive as files. Each micro-batch is parsed once: search pages
-become ``(url, district, page_no, links, sale dates)`` rows, listing pages
-become sale-event rows plus one fetch marker per page. The parsed rows are
-landed under the batch id (overwritten on replay, so landing is idempotent),
-and the stored listing table is recomputed from the stored rows and the parsed
-rows landed so far (never the raw pages again), then written as a new
-published snapshot. The refresh is a batch function of its inputs, so the
-stream's final table equals the batch result over all pages, and a restart
-resumes from the checkpoint without landing anything twice.
+Fetched pages arrive as files, and the stream carries the files' names: each micro-batch reads its own files, spread over
+all cores, and parses them once. Search pages become ``(url, district, page_no, links, sale dates)`` rows, listing
+pages become sale-event rows plus one fetch marker per page. These land under the batch id (overwritten on replay,
+so landing is idempotent), and a micro-batch costs no more than its own pages. At the end of a run the
+stored table is worked out once from the stored rows and all landed rows, never from raw pages again, and published
+as a new snapshot. So the final table equals the batch result over all pages, and a restart resumes from the
+checkpoint without landing anything twice.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valora.operators import pages as P
 from valora.operators.cleaning import is_header
+from valora.sources.rowranges import read_spread
 from valora.sources.snapshots import SnapshotTable
 from valora.sources.tables import FETCHED_PAGES_SCHEMA, LISTING_COLUMNS
 
@@ -98,21 +98,23 @@ def incremental_ingest(spark: SparkSession, pages_folder: str, stored: DataFrame
     reader = spark.readStream.schema(FETCHED_PAGES_SCHEMA).option("pathGlobFilter", file_glob)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    stream = reader.parquet(pages_folder)
+    files = reader.parquet(pages_folder).select(F.col("_metadata.file_path").alias("file"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        rows, fetches = parse_listings(batch)
-        parse_search(batch).write.mode("overwrite").parquet(f"{landing}/search/batch_id={batch_id}")
+        names = [unquote(r.file) for r in batch.distinct().collect()]
+        if not names:
+            return
+        pages = read_spread(spark, *names, columns=FETCHED_PAGES_SCHEMA.names)
+        rows, _ = parse_listings(pages)
+        # Which pages were fetched is known without parsing, and without Python.
+        _, fetches = parse_listings(spark.read.schema(FETCHED_PAGES_SCHEMA).parquet(*names))
+        parse_search(pages).write.mode("overwrite").parquet(f"{landing}/search/batch_id={batch_id}")
         rows.write.mode("overwrite").parquet(f"{landing}/rows/batch_id={batch_id}")
         fetches.write.mode("overwrite").parquet(f"{landing}/fetches/batch_id={batch_id}")
-        search = spark.read.parquet(f"{landing}/search").drop("batch_id")
-        landed_rows = spark.read.parquet(f"{landing}/rows").drop("batch_id")
-        landed_fetches = spark.read.parquet(f"{landing}/fetches").drop("batch_id")
-        batch.unpersist()
-        table.write(refresh_parsed(stored, search, landed_rows, landed_fetches, watermark))
 
-    q = (stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    q = (files.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
+    search, rows, fetches = (spark.read.parquet(f"{landing}/{part}").drop("batch_id") for part in ("search", "rows", "fetches"))
+    table.write(refresh_parsed(stored, search, rows, fetches, watermark))
     return table
