@@ -12,6 +12,7 @@ from valora.operators import pages as P
 from valora.operators.cleaning import is_header
 from valora.operators.stats import high_watermark
 from valora.session import scratch_dir
+from valora.sources.filesets import FileSet
 from valora.sources.rowranges import read_spread
 from valora.sources.snapshots import SnapshotTable
 from valora.sources.tables import FETCHED_PAGES_SCHEMA, read_table
@@ -164,3 +165,35 @@ def with_path(listings: DataFrame) -> DataFrame:
     return listings.withColumn("path", F.regexp_extract("link", "^[^-]*-(.*)$", 1))
 
 
+def decimal_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``path``, ``new_sqm`` and ``new_rooms`` of listing pages whose latest heading has a decimal comma."""
+    latest = P.latest_page_ids(P.successful(read_table(spark, data_dir, "fetched_pages"), "listing")
+                               .withColumn("path", P.url_path(F.col("url"))), "path")
+    parsed = P.parse_pages(P.successful(_pages(spark, data_dir), "listing"), [P.FACTS], keep=["page_id", "url"])
+    sizes = parsed.join(latest, "page_id", "left_semi").select(P.url_path(F.col("url")).alias("path"), *P.decimal_facts(parsed))
+    return sizes.where(F.col("new_sqm").isNotNull())
+
+
+def correct_sizes(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Correct size and rooms of stored sale rows whose page heading has a decimal comma, which plain parsing misreads.
+
+    The corrected table at ``path`` (by default a new one that starts from the stored rows) gets a new version in which only
+    files with changed rows are rewritten. Returns every stored row's values, and whether this run ``changed`` them.
+    """
+    out = scratch_dir(spark, "decimal_sizes")
+    decimal_sizes(spark, data_dir).write.parquet(out)
+    sizes = spark.read.parquet(out)
+    changed = F.col("new_sqm").isNotNull() & ~(F.col("sqm").eqNullSafe(F.col("new_sqm"))
+                                               & F.col("rooms").eqNullSafe(F.col("new_rooms")))
+
+    def with_sizes(rows: DataFrame) -> DataFrame:
+        # One row a path, so a page with very many sale rows costs no more than others.
+        path = F.when(F.contains("link", F.lit("-")), F.regexp_extract("link", "(?s)^[^-]*-(.*)$", 1))
+        return rows.join(sizes, path == sizes["path"], "left")
+
+    table = FileSet(spark, path or scratch_dir(spark, "listing_rows"), f"{data_dir.rstrip('/')}/listing_rows.parquet")
+    before = table.read()
+    table.correct(with_sizes, ["sqm", "rooms"], changed & ~is_header())
+    return with_sizes(before.where(~is_header())).select(
+        "link", "scraped_at", F.when(changed, F.col("new_sqm")).otherwise(F.col("sqm")).alias("sqm"),
+        F.when(changed, F.col("new_rooms")).otherwise(F.col("rooms")).alias("rooms"), changed.alias("changed"))

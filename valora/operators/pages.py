@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from valora.functions.html import Extract, Selector, parse_pages
-from valora.functions.parsing import first_digit_run, parse_amount, parse_date, split_address, strip_ws
+from valora.functions.parsing import WHITESPACE_CLASS, first_digit_run, parse_amount, parse_date, split_address, strip_ws
 
 # Element rules of the listing site's pages (tag and class names of its markup).
 ADDRESS = Extract("addr", Selector("h1", "addr"))
@@ -112,6 +112,17 @@ def header_columns(parsed: DataFrame) -> list[Column]:
     ]
 
 
+def decimal_facts(parsed: DataFrame) -> list[Column]:
+    """Size and rooms of a page heading that has a decimal comma; null for headings without one, or if either is missing."""
+    facts = F.try_element_at("facts", F.lit(1))["text"]
+
+    def before(unit: str) -> Column:
+        number = F.regexp_extract(facts, f"([0-9]+(?:[,.][0-9]+)?){WHITESPACE_CLASS}*{unit}", 1)
+        return F.replace(number, F.lit(","), F.lit(".")).try_cast("double")
+    both = facts.rlike("[0-9],[0-9]") & before("m²").isNotNull() & before("rum").isNotNull()
+    return [F.when(both, before("m²")).alias("new_sqm"), F.when(both, before("rum")).alias("new_rooms")]
+
+
 def attribute_columns(pairs_col: Column) -> dict[str, Column]:
     """Typed columns from the attribute pairs; the last occurrence of a name wins."""
     return {
