@@ -6,11 +6,9 @@
 3. In each bucket, classes are compared with two of its members, by the bits their signatures share.
    Those that are like neither go on in smaller buckets, named by further minima, until none is left.
    Loosely similar ones make up a neighbourhood: links are only possible inside one.
-4. In a large neighbourhood, every class is first compared with its few most similar centres on full sets. That
-   merges most of it; what is left over is compared with all of it.
-5. Inside a neighbourhood the full sets are compared, in blocks of bounded volume. Each block reports only links
-   between classes that are not merged yet, so the links grow with the classes and not with their pairs.
-6. Links make components.
+4. Inside a neighbourhood the full sets are compared, in blocks of bounded volume. A block on its own
+   reports no more links than it has members; two blocks, one link for each two groups of theirs that it joins.
+5. Links make components.
 """
 
 from __future__ import annotations
@@ -42,8 +40,6 @@ SAFE = 0.75
 WAYS, FURTHER = 3, 2
 # A neighbourhood with more sets or shingles than this is compared block by block (about).
 BLOCK_SETS, BLOCK_SHINGLES = 200, 1_000_000
-# Centres with which each class of a large neighbourhood is compared first.
-FIRST_CENTRES = 3
 
 _SEEDS = np.random.default_rng(20_240_601).integers(1, 1 << 32, (2, MINIMA), dtype=np.uint32)
 _FACTORS, _SHIFTS = _SEEDS[0] | np.uint32(1), _SEEDS[1]
@@ -153,7 +149,7 @@ def _smaller_buckets(bucket: Column, packed: Column) -> Column:
 
 
 def neighbours(classes: DataFrame) -> DataFrame:
-    """Pairs ``digest``, ``centre`` of loosely similar classes that connect whatever may be linked, with their ``similarity``.
+    """Pairs ``digest``, ``centre`` of loosely similar classes that connect whatever may be linked.
 
     ``classes`` has ``digest``, ``bands`` and ``packed``. A bucket is worked off when all its members are near one of
     its centres. Until then, its members are dealt into smaller buckets; those near a centre are ``placed``: they
@@ -172,7 +168,7 @@ def neighbours(classes: DataFrame) -> DataFrame:
         near = stored(candidates.join(bits, "digest").join(others, "centre").select(
             "digest", "centre", estimated_similarity(F.col("packed"), F.col("other")).alias("similarity"))
             .where(F.col("similarity") >= NEAR), "near")
-        found.append(near)
+        found.append(near.select("digest", "centre"))
 
         # Two centres are all it takes to compare three members with each other.
         rest = compared.where("n > 3 and digest <> one and digest <> two") \
@@ -186,8 +182,26 @@ def neighbours(classes: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, found)
 
 
-def linked_pairs(sets: list[np.ndarray], percent: int, merged: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Links that connect whatever full comparison connects, beyond sets of equal numbers in ``merged``."""
+def _spread(links: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Each node with the first node of its component."""
+    unseen = np.ones(len(links), dtype=bool)
+    for root in range(len(links)):
+        if unseen[root]:
+            unseen[root] = False
+            front = [root]
+            while front:
+                node = front.pop()
+                yield root, node
+                new = np.flatnonzero(links[node] & unseen)
+                unseen[new] = False
+                front.extend(new.tolist())
+
+
+def linked_pairs(sets: list[np.ndarray], percent: int, block: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Links that connect whatever full comparison connects.
+
+    With sets of two blocks, links inside each are taken as known: only one is returned for each two groups joined.
+    """
     n = len(sets)
     sizes = np.array([len(s) for s in sets], dtype=np.int64)
     owner = np.repeat(np.arange(n), sizes)
@@ -205,30 +219,27 @@ def linked_pairs(sets: list[np.ndarray], percent: int, merged: np.ndarray) -> It
         common += has @ has.T
     both = common.astype(np.int64)
     links = 100 * both >= percent * (sizes[:, None] + sizes[None, :] - both)
-    links |= merged[:, None] == merged[None, :]
-    unseen = np.ones(n, dtype=bool)
-    for root in range(n):
-        if unseen[root]:
-            joined = {int(merged[root])}
-            unseen[root] = False
-            front = [root]
-            while front:
-                new = np.flatnonzero(links[front.pop()] & unseen)
-                unseen[new] = False
-                front.extend(new.tolist())
-                for other in new.tolist():
-                    if int(merged[other]) not in joined:
-                        joined.add(int(merged[other]))
-                        yield root, other
+    inside = block[:, None] == block[None, :]
+    group = np.arange(n)
+    if not inside.all():
+        for root, node in _spread(links & inside):
+            group[node] = root
+        links |= group[:, None] == group[None, :]
+    known = set()
+    for root, node in _spread(links):
+        if group[node] not in known:
+            known.add(group[node])
+            if node != root:
+                yield root, node
 
 
 def _compare_step(percent: int):
     def compare(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(batches)
         digests, first = np.unique(table["digest"].to_numpy(), return_index=True)
-        shingles, merged = table["shingles"].combine_chunks(), table["merged"].to_numpy()[first]
+        shingles, block = table["shingles"].combine_chunks(), table["block"].to_numpy()[first]
         pairs = [(digests[i], digests[j]) for i, j in
-                 linked_pairs([shingles[int(i)].values.to_numpy() for i in first], percent, merged)] if len(set(merged)) > 1 else []
+                 linked_pairs([shingles[int(i)].values.to_numpy() for i in first], percent, block)] if len(first) > 1 else []
         yield pa.RecordBatch.from_arrays([pa.array([int(p[k]) for p in pairs], pa.int64()) for k in (0, 1)], names=["a", "b"])
     return compare
 
@@ -238,59 +249,11 @@ def _set_step(words: int):
         hasher = WordHasher()
         for batch in batches:
             sets = pa.array([s.view(np.int64) for s in shingle_sets(hasher, batch["_text"], words)], pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([batch["digest"], sets], names=["digest", "shingles"])
+            yield pa.RecordBatch.from_arrays([batch["label"], batch["digest"], batch["blocks"], sets],
+                                             names=["label", "digest", "blocks", "shingles"])
     return cut
 
 
-def _shingles_of(source: DataFrame, classes: DataFrame, words: int) -> DataFrame:
-    """``digest`` and full ``shingles`` of the ``classes``, each cut from the text of its ``row``."""
-    texts = source.join(classes.select("row", "digest"), "row").select("digest", "_text")
-    return texts.mapInArrow(_set_step(words), "digest long, shingles array<long>")
-
-
-def merged_by_centres(near: DataFrame, large: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links of classes in ``large`` neighbourhoods with their most similar centres, confirmed on full sets."""
-    ranked = F.sort_array(F.collect_set(F.struct("similarity", "centre")), asc=False)
-    pairs = near.join(large.select("digest"), "digest").groupBy("digest") \
-        .agg(F.slice(ranked, 1, FIRST_CENTRES).alias("best")).select("digest", F.explode("best.centre").alias("centre"))
-    others = sets.select(F.col("digest").alias("centre"), F.col("shingles").alias("other"))
-    both = pairs.join(sets, "digest").join(others, "centre") \
-        .withColumn("shared", F.size(F.array_intersect("shingles", "other")))
-    return both.where(100 * F.col("shared") >= percent * (F.size("shingles") + F.size("other") - F.col("shared"))) \
-        .select(F.col("digest").alias("a"), F.col("centre").alias("b"))
-
-
-def confirmed_links(source: DataFrame, near: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links ``a``, ``b`` that connect all classes whose full sets are similar enough.
-
-    A neighbourhood of one block is compared as a whole. In a larger one, classes are merged with their centres first. Then
-    all but the largest merged group are ``left``: they are compared with each other and with everything else.
-    """
-    around = connected_components(near.select("digest", "centre")).withColumnRenamed("node", "digest")
-    grouped = stored(around.join(classes.select("digest", "row", "n_shingles"), "digest"), "grouped")
-    blocks = F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK_SETS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
-    volumes = grouped.groupBy("label").agg(blocks.alias("blocks"))
-    sets = stored(_shingles_of(source, grouped, words), "sets")
-    members = grouped.join(volumes, "label")
-    first = stored(merged_by_centres(near, members.where("blocks > 1"), sets, percent), "first-links")
-    merged = connected_components(first).select(F.col("node").alias("digest"), F.col("label").alias("merged"))
-    members = stored(members.join(merged, "digest", "left").withColumn("merged", F.coalesce("merged", "digest")), "members")
-
-    sizes = members.where("blocks > 1").groupBy("label", "merged").agg(F.count(F.lit(1)).alias("n"))
-    largest = sizes.groupBy("label").agg(F.max_by("merged", F.struct("n", "merged")).alias("largest"))
-    members = members.join(largest, "label", "left") \
-        .withColumn("left", F.col("largest").isNull() | (F.col("merged") != F.col("largest")))
-    rest = members.where("left").groupBy("label").agg(blocks.alias("rows"))
-    # A group (row, column) compares one block of what is left with one block of everything.
-    block, row = F.pmod(F.hash("digest"), F.col("blocks")), F.pmod(F.hash("digest"), F.col("rows"))
-    below = F.transform(F.sequence(F.lit(0), F.col("rows") - 1), lambda r: F.struct(r.alias("row"), block.alias("column")))
-    beside = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda c: F.struct(row.alias("row"), c.alias("column")))
-    places = F.array_distinct(F.when(F.col("left"), F.concat(below, beside)).otherwise(below))
-    dealt = members.join(rest, "label").select("digest", "label", "merged", F.explode(places).alias("at")) \
-        .join(sets, "digest").select("label", "at.row", "at.column", "digest", "merged", "shingles")
-    return dealt.groupBy("label", "row", "column").applyInArrow(_compare_step(percent), "a long, b long").unionByName(first)
-
-
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75, text: str = "text") -> DataFrame:
     """Components of near-duplicate documents.
 
@@ -311,8 +274,18 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75, text: st
         F.min("doc_id").alias("doc_id"), F.min("row").alias("row"), F.max("n_shingles").alias("n_shingles"),
         F.first("bands").alias("bands"), F.first("packed").alias("packed")), "classes")
 
-    near = neighbours(classes)
-    links = confirmed_links(source, near, classes, words, percent)
+    around = connected_components(neighbours(classes)).withColumnRenamed("node", "digest")
+
+    grouped = around.join(classes.select("digest", "row", "n_shingles"), "digest")
+    volumes = grouped.groupBy("label").agg(F.greatest(
+        F.ceil(F.count(F.lit(1)) / BLOCK_SETS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
+    wanted = grouped.join(volumes, "label").select("row", "label", "digest", "blocks")
+    block, other = F.pmod(F.hash("digest"), F.col("blocks")), F.col("other")
+    sets = source.join(wanted, "row").select("label", "digest", "blocks", "_text").mapInArrow(
+        _set_step(words), "label long, digest long, blocks int, shingles array<long>")
+    pairs_of_blocks = sets.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))) \
+        .select("label", F.least("block", other).alias("low"), F.greatest("block", other).alias("high"), "block", "digest", "shingles")
+    links = pairs_of_blocks.groupBy("label", "low", "high").applyInArrow(_compare_step(percent), "a long, b long")
     linked = connected_components(links).withColumnRenamed("node", "digest")
 
     smallest = classes.select("digest", "doc_id").join(linked, "digest", "left") \
