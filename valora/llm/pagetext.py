@@ -8,6 +8,7 @@ page region it stands in. The tree is learned from the table of labelled blocks
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -23,7 +24,11 @@ BLOCK_TAGS = frozenset(
     "footer form h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol optgroup option p pre section select "
     "summary table tbody td tfoot th thead title tr ul".split())
 # Elements whose content is not page text.
-SILENT_TAGS = frozenset("script style noscript template title svg math iframe object canvas audio video".split())
+SILENT_TAGS = frozenset("script style noscript template title svg math iframe object canvas audio video button textarea".split())
+# Those of them that may hold others of their name.
+NESTED_TAGS = frozenset("template svg object".split())
+# Elements that hold running text, wherever they stand.
+PROSE_TAGS = frozenset("blockquote dd dt h1 h2 h3 h4 h5 h6 li p pre".split())
 # Elements that may hold a region of the page.
 REGION_TAGS = frozenset("article aside details dialog div footer form header main menu nav ol section select table ul".split())
 SIDE_TAGS = frozenset("aside dialog footer form menu nav select".split())
@@ -36,7 +41,8 @@ SIDE_NAMES = frozenset(
 # Those of them that name what readers wrote about the text.
 COMMENT_NAMES = frozenset("comment comments reply replies discussion disqus".split())
 
-SIDE, PLAIN, ARTICLE = -1, 0, 1
+# Kinds of region. A paragraph, heading or list item outside any named region is PROSE, other text there is PLAIN.
+SIDE, PLAIN, PROSE, ARTICLE = -1, 0, 0.5, 1
 
 # Labelled blocks: region, words, share of linked words; words and linked share of the block before
 # and of the block after; 1 if the block is main text.
@@ -59,6 +65,11 @@ LABELLED_BLOCKS = [
     (PLAIN, 40, 0.2, 70, 0.0, 25, 0.0, 1), (PLAIN, 38, 0.0, 4, 0.0, 2, 0.0, 1), (PLAIN, 150, 0.9, 5, 0.0, 0, 0.0, 0),
     (PLAIN, 80, 0.95, 60, 0.0, 3, 0.0, 0), (PLAIN, 60, 0.7, 80, 0.0, 40, 0.0, 0),
     (PLAIN, 9, 0.0, 3, 1.0, 0, 0.0, 0), (PLAIN, 13, 0.0, 2, 1.0, 3, 1.0, 0), (PLAIN, 11, 0.0, 8, 0.0, 0, 0.0, 0),
+    (PROSE, 2, 0.0, 0, 0.0, 6, 0.0, 1), (PROSE, 6, 0.0, 2, 0.0, 0, 0.0, 1), (PROSE, 12, 0.0, 60, 0.0, 9, 0.0, 1),
+    (PROSE, 4, 0.0, 3, 1.0, 80, 0.0, 1), (PROSE, 90, 0.1, 4, 0.0, 15, 0.0, 1), (PROSE, 20, 0.3, 40, 0.0, 2, 1.0, 1),
+    (PROSE, 1, 0.0, 12, 0.0, 12, 0.0, 1), (PROSE, 150, 0.0, 0, 0.0, 0, 0.0, 1), (PROSE, 35, 0.2, 1, 1.0, 5, 0.0, 1),
+    (PROSE, 1, 1.0, 1, 1.0, 1, 1.0, 0), (PROSE, 3, 1.0, 50, 0.0, 2, 1.0, 0), (PROSE, 2, 1.0, 0, 0.0, 30, 0.0, 0),
+    (PROSE, 12, 0.9, 4, 1.0, 0, 0.0, 0), (PROSE, 30, 0.8, 70, 0.0, 8, 1.0, 0), (PROSE, 6, 0.7, 3, 1.0, 40, 0.0, 0),
 ]
 
 
@@ -109,15 +120,24 @@ class _Region:
 
 
 class _Blocks(HTMLParser):
-    """Collects (innermost region element, text, linked words) of a page's text blocks in order.
+    """Collects (innermost region element, text, linked words, whether it is prose) of a page's text blocks in order.
 
     Class words also name the layout of a whole page, as in ``has-sidebar``. They don't count for an element
     that turns out to hold the main text, so regions are known at the end of the page only.
+
+    ``unclosed`` tells from which one on (counted from 1) the elements of a name have no end, and so hide nothing.
     """
 
-    def __init__(self):
+    # Others that browsers read as raw text are read as elements, so that they may lack an end.
+    CDATA_CONTENT_ELEMENTS = ("script", "style")
+    RCDATA_CONTENT_ELEMENTS = ()
+
+    def __init__(self, unclosed: dict[str, int]):
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[_Region | None, str, int]] = []
+        self.unclosed = unclosed
+        self.seen: Counter[str] = Counter()
+        self.inside, self.prose = 0, False
+        self.blocks: list[tuple[_Region | None, str, int, bool]] = []
         self.regions: list[_Region] = []
         self.open: list[_Region] = []
         self.text: list[str] = []
@@ -127,22 +147,25 @@ class _Blocks(HTMLParser):
         if self.text:
             words = " ".join("".join(self.text).split())
             if words:
-                self.blocks.append((self.open[-1] if self.open else None, words, self.linked))
+                self.blocks.append((self.open[-1] if self.open else None, words, self.linked, self.prose))
             self.text = []
         self.linked = 0
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if self.silent:
+            self.inside += tag == self.silent and tag in NESTED_TAGS
             return
         if tag in SILENT_TAGS:
-            self.silent = tag
+            self.seen[tag] += 1
+            if self.seen[tag] < self.unclosed.get(tag, self.seen[tag] + 1):
+                self.silent, self.inside = tag, 1
         elif tag == "a":
             self.in_link = True
         elif tag == "br":
             self.text.append(" ")
         if tag in BLOCK_TAGS:
             self.end_block()
-            self.in_link = False
+            self.in_link, self.prose = False, tag in PROSE_TAGS
         if tag in REGION_TAGS:
             self.regions.append(self.region(tag, attrs))
             self.open.append(self.regions[-1])
@@ -162,7 +185,7 @@ class _Blocks(HTMLParser):
         apart = apart or tag == "aside" or side and (article or bool(named & COMMENT_NAMES))
         return _Region(tag, around, False, side, article, apart)
 
-    def found(self) -> list[tuple[int, str, int]]:
+    def found(self) -> list[tuple[float, str, int]]:
         """Region, text and linked words of all blocks, at the end of the page."""
         for region in self.regions:
             around = region.around.kind if region.around else PLAIN
@@ -170,7 +193,8 @@ class _Blocks(HTMLParser):
                 region.kind = SIDE
             else:
                 region.kind = ARTICLE if region.main else around
-        return [(region.kind if region else PLAIN, text, linked) for region, text, linked in self.blocks]
+        kinds = [(region.kind if region else PLAIN, text, linked, prose) for region, text, linked, prose in self.blocks]
+        return [(PROSE if prose and kind == PLAIN else kind, text, linked) for kind, text, linked, prose in kinds]
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         if tag in BLOCK_TAGS or tag == "br":
@@ -178,13 +202,15 @@ class _Blocks(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if self.silent:
-            if tag == self.silent:
+            self.inside -= tag == self.silent
+            if not self.inside:
                 self.silent = ""
             return
         if tag == "a":
             self.in_link = False
         if tag in BLOCK_TAGS:
             self.end_block()
+            self.prose = False
         if tag in REGION_TAGS:
             for i in range(len(self.open) - 1, -1, -1):
                 if self.open[i].tag == tag:
@@ -202,14 +228,24 @@ class _Blocks(HTMLParser):
 _OPEN_TAG = re.compile(r"<[a-zA-Z/!?][^<>]*\Z")
 
 
-def text_blocks(html: str) -> list[tuple[int, str, int]]:
-    """Region, text and number of linked words of every block."""
-    parser = _Blocks()
+def text_blocks(html: str) -> list[tuple[float, str, int]]:
+    """Region, text and number of linked words of every block.
+
+    An element that would hide the rest of the page because its end is missing hides nothing; the page is then
+    read again, once for each name of such elements at most. Scripts and styles always hide what they hold.
+    """
     start = html.rfind("<")
-    parser.feed(html[:start] if start >= 0 and _OPEN_TAG.match(html, start) else html)
-    parser.close()
-    parser.end_block()
-    return parser.found()
+    if start >= 0 and _OPEN_TAG.match(html, start):
+        html = html[:start]
+    unclosed: dict[str, int] = {}
+    while True:
+        parser = _Blocks(unclosed)
+        parser.feed(html)
+        parser.close()
+        if parser.silent in ("", *parser.CDATA_CONTENT_ELEMENTS):
+            parser.end_block()
+            return parser.found()
+        unclosed[parser.silent] = parser.seen[parser.silent]
 
 
 def main_text(html: str | None, tree: tuple | int) -> str:
