@@ -31,6 +31,16 @@ def _doubled(names: Column, half: int) -> Column:
         F.get(names, i + half).isNotNull() & name.isNotNull(), F.xxhash64(name, F.get(names, i + half))))
 
 
+def _running_sums(numbers: Column) -> Column:
+    """Sums of the first 0, 1, 2, ... numbers, by adding over distances of 1, 2, 4, ..."""
+    def added(sums: Column, distance: Column) -> Column:
+        return F.transform(sums, lambda n, i: n + F.coalesce(F.get(sums, (i - distance).cast("int")), F.lit(0)))
+
+    distances = F.transform(F.sequence(F.lit(0), F.ceil(F.log2(F.size(numbers) + 1.0)).cast("int")),
+                            lambda k: F.pow(F.lit(2.0), k).cast("int"))
+    return F.aggregate(distances, F.concat(F.array(F.lit(0)), numbers), added)
+
+
 def _shortest_runs(lines: Column, least: int) -> Column:
     """The shortest runs of lines with ``least`` words, from each line on and up to each line.
 
@@ -54,9 +64,11 @@ def _shortest_runs(lines: Column, least: int) -> Column:
         def backward(_: Column, i: Column) -> Column:
             first = F.greatest(i + 1 - least, F.lit(0))
             short = F.filter(F.slice(upto, first + 1, i + 1 - first), lambda w: F.get(upto, i + 1) - w < least)
-            return F.when(F.get(upto, i + 1) >= least, run(i - F.size(short), F.size(short) + 1))
+            begin = i - F.size(short)
+            # Without its last line a run that is also the shortest from its first line on has too few words.
+            return F.when((F.get(upto, i + 1) >= least) & (F.get(upto, i) - F.get(upto, begin) >= least), run(begin, F.size(short) + 1))
 
-        return F.array_distinct(F.array_compact(F.concat(F.transform(lines, forward), F.transform(lines, backward))))
+        return F.array_compact(F.concat(F.transform(lines, forward), F.transform(lines, backward)))
 
     def doubled(levels: Column, half: int) -> Column:
         return _with(levels, lambda known: F.concat(known, F.array(_doubled(F.element_at(known, -1), half))))
@@ -64,7 +76,7 @@ def _shortest_runs(lines: Column, least: int) -> Column:
     levels = F.array(F.transform(lines, lambda line: line["name"]))
     for half in powers[:-1]:
         levels = doubled(levels, half)
-    upto = F.aggregate(lines, F.array(F.lit(0)), lambda sums, line: F.concat(sums, F.array(F.element_at(sums, -1) + line["words"])))
+    upto = _running_sums(F.transform(lines, lambda line: line["words"]))
     return _with(upto, lambda sums: _with(levels, lambda names: runs(sums, names)))
 
 
