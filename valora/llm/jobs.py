@@ -102,7 +102,7 @@ def find_similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     An embedding that is null or holds a null or non-finite component takes no part.
     """
     finite = "embedding is not null and not exists(embedding, x -> x is null or isnan(x) or abs(x) = double('infinity'))"
-    grid = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64).cast("int"))
+    grid = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64))
     vectors = read_table(spark, data_dir, "embeddings").where(finite).select("vec_id", grid.alias("vector"))
     return vectorsearch.top_matches(vectors, F.col("vec_id") % 20 == 0, k=20)
 

@@ -100,7 +100,7 @@ def top_matches(vectors: DataFrame, is_query, k: int = 20, cell: int = 2, block:
     counts once. An empty table gives no rows. ``block`` bounds the queries held by a task.
     """
     spark = vectors.sparkSession
-    whole = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("vector").cast("array<int>").alias("vector")) \
+    whole = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("vector").cast("array<long>").alias("vector")) \
         .where("vec_id is not null and vector is not null and not exists(vector, x -> x is null)")
     table = stored(whole.distinct(), "vectors")
     lengths = table.groupBy(F.size("vector").alias("dim")).count().orderBy(F.desc("count"), "dim").head(1)
