@@ -221,19 +221,40 @@ def test_language_model_probabilities(spark, docs):
     assert {r.n_tokens for r in empty} == {1} and len({r.score for r in empty}) == 1
 
 
-def test_next_byte_distributions_sum_to_one():
-    text = pa.array([(b"the cat sat on the mat " * 30) + b" " * (suffixmodel.DEPTH + 1)])
-    batch = pa.RecordBatch.from_arrays([text], names=["_text"])
-    grams = [b for b in suffixmodel._count_step(iter([batch]))][1]
-    key, n = grams["key"].to_numpy(), grams["n"].to_numpy()
-    contexts = []
-    for depth in range(suffixmodel.DEPTH + 1):
-        pairs, pair = np.unique(key & ((1 << 8 * (depth + 1)) - 1), return_inverse=True)
-        times = np.bincount(pair, weights=n)
-        codes, row = np.unique(pairs >> 8, return_inverse=True)
-        contexts.append((codes, np.bincount(row, weights=times), (row, pairs & 255, times)))
-    automaton = suffixmodel.build_automaton(contexts)
-    unseen = 256 - (automaton.log10.shape[1] - 1)
-    chances = 10.0 ** automaton.log10.astype(float)
-    assert len(chances) > 10
-    assert np.allclose(chances[:, 1:].sum(axis=1) + unseen * chances[:, 0], 1, atol=1e-3)
+def test_next_byte_distributions_sum_to_one(spark):
+    """Also: the tree scores alike whole and in slices, and as the written-out formula does."""
+    text = "the cat sat on the mat and the dog sat on the cat " * 30
+    counts = suffixmodel.corpus_counts(spark.createDataFrame([(text,)], "text string"))
+    learned = suffixmodel.learn_contexts(counts)
+    whole, *none = suffixmodel.tree_slices(learned, 10**9)
+    slices = list(suffixmodel.tree_slices(learned, 10))
+    assert not none and len(slices) > 2
+    depth = suffixmodel.DEPTH
+    chances = [{(r.context, r.byte): r for r in table.collect()} for table in learned]
+    unseen = (1 - sum(r.chance for r in chances[0].values())) / (256 - len(chances[0]))
+
+    def chance(before, byte):
+        lost = 1.0
+        for d in range(depth, -1, -1):
+            context = int.from_bytes(before[depth - d:], "big")
+            followers = [r for (c, _), r in chances[d].items() if c == context and r.kept]
+            if (context, byte) in chances[d] and followers:
+                return lost * chances[d][context, byte].chance
+            if followers and d:
+                lost *= followers[0].lost
+        return lost * unseen
+
+    for before in (b"on the", b"he cat", b"zzzzzz", b"d the ", b"\n\n\n\n\n\n"):
+        streams = [np.frombuffer(before + bytes([b]), dtype=np.uint8) for b in range(256)]
+        found = np.array([whole.scores(s)[0] for s in streams], dtype=float)
+        assert np.isclose((10.0 ** found).sum(), 1, atol=1e-3)
+        assert np.allclose(found, np.log10([chance(before, b) for b in range(256)]), atol=1e-4)
+        assert np.allclose(found, sum(np.array([t.scores(s)[0] for s in streams], dtype=float) for t in slices), atol=1e-4)
+
+
+def test_language_model_in_slices_and_with_clashing_columns(spark, docs):
+    table = docs.select("doc_id", "text", F.lit("mine").alias("score"), F.lit(1).alias("base"), F.create_map(F.lit("a"), F.lit(1)).alias("n"))
+    whole, parts = ({(r.doc_id, round(r.score, 2), r.n_known) for r in suffixmodel.score_texts(
+        table, F.col("doc_id") % 4 != 0, entries_per_slice=n).collect()} for n in (10**9, 3_000))
+    assert len(whole) > 50 and whole == parts
+    assert suffixmodel.score_texts(table.limit(0), F.lit(True)).count() == 0
