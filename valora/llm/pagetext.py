@@ -41,7 +41,8 @@ SIDE_NAMES = frozenset(
 # Those of them that name what readers wrote about the text.
 COMMENT_NAMES = frozenset("comment comments reply replies discussion disqus".split())
 
-# Kinds of region. A paragraph, heading or list item outside any named region is PROSE, other text there is PLAIN.
+# Kinds of region. Text outside any named region is PLAIN, but a paragraph, heading or list item there is PROSE if the
+# page names no main text.
 SIDE, PLAIN, PROSE, ARTICLE = -1, 0, 0.5, 1
 
 # Labelled blocks: region, words, share of linked words; words and linked share of the block before
@@ -194,7 +195,8 @@ class _Blocks(HTMLParser):
             else:
                 region.kind = ARTICLE if region.main else around
         kinds = [(region.kind if region else PLAIN, text, linked, prose) for region, text, linked, prose in self.blocks]
-        return [(PROSE if prose and kind == PLAIN else kind, text, linked) for kind, text, linked, prose in kinds]
+        unnamed = not any(region.main for region in self.regions)
+        return [(PROSE if unnamed and prose and kind == PLAIN else kind, text, linked) for kind, text, linked, prose in kinds]
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         if tag in BLOCK_TAGS or tag == "br":
