@@ -229,3 +229,13 @@ def test_attribute_pairs_match_a_regex_scan_of_complete_pages(spark, sf001):
                 expected.add((row.page_id, pos, text(k), text(v)))
     got = {(r.page_id, r.pos, r.name, r.value) for r in page_amounts(spark, sf001).collect() if r.page_id in complete}
     assert len(expected) > 100 and got == expected
+
+
+def test_ingest_reads_pages_kept_as_a_folder_of_files(spark, sf0001, tmp_path):
+    from valora.jobs.streams import ingest_pages
+    from valora.sources.tables import read_table
+
+    for name in ("fetched_pages", "listing_rows"):
+        read_table(spark, sf0001, name).repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert sorted(map(repr, ingest_pages(spark, str(tmp_path)).collect())) == \
+        sorted(map(repr, ingest_pages(spark, sf0001).collect()))

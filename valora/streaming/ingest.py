@@ -21,7 +21,7 @@ from valora.operators import pages as P
 from valora.operators.cleaning import is_header
 from valora.sources.rowranges import read_spread
 from valora.sources.snapshots import SnapshotTable
-from valora.sources.tables import FETCHED_PAGES_SCHEMA, LISTING_COLUMNS
+from valora.sources.tables import FETCHED_PAGES_SCHEMA, LISTING_COLUMNS, named_in
 
 # Stored listing columns a page parse cannot fill.
 UNPARSED_COLUMNS = {"price_per_sqm": "string", "days_listed": "string", "housing_type": "string",
@@ -95,10 +95,10 @@ def incremental_ingest(spark: SparkSession, pages_folder: str, stored: DataFrame
     """Run the ingest stream until the available pages are processed; returns the stored table."""
     table = SnapshotTable(spark, f"{out}/listing_rows")
     landing = f"{out}/landing"
-    reader = spark.readStream.schema(FETCHED_PAGES_SCHEMA).option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(FETCHED_PAGES_SCHEMA)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    files = reader.parquet(pages_folder).select(F.col("_metadata.file_path").alias("file"))
+    files = reader.parquet(named_in(pages_folder, file_glob)).select(F.col("_metadata.file_path").alias("file"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         names = [unquote(r.file) for r in batch.distinct().collect()]
