@@ -239,3 +239,12 @@ def test_ingest_reads_pages_kept_as_a_folder_of_files(spark, sf0001, tmp_path):
         read_table(spark, sf0001, name).repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
     assert sorted(map(repr, ingest_pages(spark, str(tmp_path)).collect())) == \
         sorted(map(repr, ingest_pages(spark, sf0001).collect()))
+
+
+def test_prediction_monitor_reads_a_log_kept_as_a_folder_of_files(spark, sf0001, tmp_path):
+    from valora.jobs.streams import survival_monitor
+    from valora.sources.tables import read_table
+
+    read_table(spark, sf0001, "prediction_log").repartition(3).write.parquet(str(tmp_path / "prediction_log.parquet"))
+    matrix = sorted(survival_monitor(spark, str(tmp_path)).collect())
+    assert len(matrix) == 4 and matrix == sorted(survival_monitor(spark, sf0001).collect())

@@ -14,16 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from valora.sources.tables import PREDICTION_LOG_SCHEMA
+from valora.sources.tables import PREDICTION_LOG_SCHEMA, named_in
 
 
 def read_log_stream(spark: SparkSession, folder: str, file_glob: str = "prediction_log.parquet",
                     schema: T.StructType = PREDICTION_LOG_SCHEMA, max_files: int | None = None) -> DataFrame:
-    """The prediction log files of ``folder`` (matching ``file_glob``) as a stream."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    """The prediction log in ``folder`` (what matches ``file_glob``: files, or folders of them) as a stream."""
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(named_in(folder, file_glob))
 
 
 def _run(query_writer, checkpoint: str) -> None:
