@@ -248,3 +248,12 @@ def test_prediction_monitor_reads_a_log_kept_as_a_folder_of_files(spark, sf0001,
     read_table(spark, sf0001, "prediction_log").repartition(3).write.parquet(str(tmp_path / "prediction_log.parquet"))
     matrix = sorted(survival_monitor(spark, str(tmp_path)).collect())
     assert len(matrix) == 4 and matrix == sorted(survival_monitor(spark, sf0001).collect())
+
+
+def test_price_monitor_reads_a_log_kept_as_a_folder_of_files(spark, sf0001, tmp_path):
+    from valora.jobs.streams import price_monitor
+    from valora.sources.tables import read_table
+
+    read_table(spark, sf0001, "prediction_log").repartition(3).write.parquet(str(tmp_path / "prediction_log.parquet"))
+    counts = [sorted((r.version, r.n, r.zero_labels) for r in price_monitor(spark, d).collect()) for d in (str(tmp_path), sf0001)]
+    assert counts[0] and counts[0] == counts[1]
