@@ -178,6 +178,24 @@ def test_knn_matches_brute_force_with_ties_and_hot_vectors(spark):
     assert len(approx) == len(queries)
 
 
+def test_knn_cells_stay_small_where_rows_crowd_and_answers_stay_exact(spark):
+    import numpy as np
+
+    made = np.random.default_rng(3)
+    # Nearly all rows crowd in a corner, a few lie far off; whole numbers give many equal distances.
+    near, far = made.integers(0, 25, (4000, 3)), made.integers(0, 100_000, (40, 3))
+    rows = np.unique(np.concatenate([near, far]), axis=0).astype(float)
+    cells = neighbors.Cells(rows, 100, 5)
+    held = [len(at) for _, at in cells.reached(rows, np.full(len(rows), -1.0))]
+    assert sum(held) == len(rows) and 5 <= min(held) and max(held) <= 100
+    train = [(i, i % 3) + tuple(r) for i, r in enumerate(made.permutation(rows).tolist())]
+    queries = [(i,) + tuple(q) for i, q in enumerate(np.concatenate([near[:60], far[:20] + 1]).astype(float).tolist())]
+    tdf = spark.createDataFrame(train, "id long, label int, a double, b double, c double")
+    qdf = spark.createDataFrame(queries, "id long, a double, b double, c double")
+    got = {r.id: r.prediction for r in neighbors.knn_classify(tdf, qdf, ["a", "b", "c"]).collect()}
+    assert got == {q[0]: brute_knn(train, q) for q in queries}
+
+
 def test_audio_clips_and_resample(spark):
     import numpy as np
 
