@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from valora.sources.rowranges import read_spread, row_ranges
+from valora.sources.rowranges import BATCH_BYTES, read_spread, row_ranges, rows_at_a_time
 from valora.sources.tables import read_table
 from valora.streaming import ingest
 
@@ -52,3 +52,16 @@ def test_ingest_in_many_batches_and_after_a_lost_result(spark, sf0001, tmp_path)
     # A run that landed everything but never published a table: the next one publishes it.
     (tmp_path / "a" / "listing_rows").rename(tmp_path / "a" / "lost")
     assert run("a") == expected
+
+
+def test_long_rows_are_read_a_few_at_a_time_from_many_files(spark, tmp_path):
+    tasks, length = spark.sparkContext.defaultParallelism, 50_000
+    path = str(tmp_path / "recordings")
+    spark.range(2 * tasks).select("id", F.array_repeat(F.col("id").cast("float"), length).alias("samples")) \
+        .repartition(tasks).write.parquet(path)
+    read = read_spread(spark, path, columns=["id", "samples"], long_rows=True)
+    assert "row_ranges" in read._jdf.queryExecution().toString()
+    assert sorted(map(tuple, read.select("id", F.size("samples"), F.get("samples", 1)).collect())) == \
+        [(i, length, float(i)) for i in range(2 * tasks)]
+    group = pq.read_metadata(next((tmp_path / "recordings").glob("*.parquet"))).row_group(0)
+    assert 8 * length * rows_at_a_time(group, ["id", "samples"]) <= BATCH_BYTES and rows_at_a_time(group, ["id"]) == 256

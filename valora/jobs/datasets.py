@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from valora.jobs.speech import recorded_clips
 from valora.session import scratch_dir
 from valora.sources import files
 from valora.sources.synthetic import synth_by_class, synth_uniform
@@ -15,7 +16,6 @@ from valora.sources.tables import TRANSCRIPTS_SCHEMA, read_table
 SHARDS = 10
 SEED = 42
 SYNTHETIC_PASSENGERS = 1000
-SPEECH_METADATA = ["path", "locale", "up_votes", "down_votes", "age", "gender"]
 
 
 def concat_listing_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,8 +42,7 @@ def transcripts_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def speech_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge clip splits, drop metadata, save partitioned by split and read back."""
-    clips = read_table(spark, data_dir, "speech_clips")
-    merged = files.merge_splits(clips).drop(*SPEECH_METADATA)
+    merged = files.merge_splits(recorded_clips(spark, data_dir))
     out = scratch_dir(spark, "split_dataset_io")
     files.save_split_dataset(merged, out)
     return files.load_split_dataset(spark, out).select("clip_id", "split", "sentence", "audio")
