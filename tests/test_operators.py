@@ -296,3 +296,14 @@ def test_requests_take_the_gazetteer_spelling(spark):
     gazetteer = spark.createDataFrame([(7, "StorGatan", 5, 59.0, 18.0)],
                                       "address_id long, street_name string, number int, lat double, lon double")
     assert [r.street_key for r in usable_requests(request, gazetteer).collect()] == ["StorGatan"]
+
+
+def test_split_datasets_are_saved_in_files_of_few_recordings(spark, tmp_path):
+    import pyarrow.parquet as pq
+
+    from valora.sources import files
+
+    rows = spark.range(200).selectExpr("id", "'train' AS split").coalesce(1)
+    files.save_split_dataset(rows, str(tmp_path / "saved"))
+    sizes = [pq.read_metadata(f).num_rows for f in (tmp_path / "saved").rglob("*.parquet")]
+    assert sum(sizes) == 200 and max(sizes) <= files.RECORDINGS_PER_FILE

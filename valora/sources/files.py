@@ -98,8 +98,12 @@ def merge_splits(df: DataFrame, merge: dict | None = None, split_col: str = "spl
     return df.withColumn(split_col, F.try_element_at(lookup, F.col(split_col))).where(F.col(split_col).isNotNull())
 
 
+# A recording's features take about 1 MB, and Spark's reader holds up to 4,096 rows of a file at a time.
+RECORDINGS_PER_FILE = 64
+
+
 def save_split_dataset(df: DataFrame, path: str, split_col: str = "split") -> None:
-    df.write.mode("overwrite").partitionBy(split_col).parquet(path)
+    df.write.mode("overwrite").option("maxRecordsPerFile", RECORDINGS_PER_FILE).partitionBy(split_col).parquet(path)
 
 
 def load_split_dataset(spark: SparkSession, path: str, splits: list[str] | None = None,
