@@ -118,6 +118,22 @@ def test_near_copies_of_a_widely_quoted_text_are_neighbours(spark):
     assert {0, 1} in [{r.digest, r.centre} for r in neardup.neighbours(classes).collect()]
 
 
+def test_few_pairs_connect_many_near_copies(spark):
+    """1,000 copies agree in most minima, and any two share many of their 48 buckets."""
+    rng = np.random.default_rng(5)
+    low = rng.integers(0, 1 << neardup.BITS, (1_000, neardup.MINIMA), dtype=np.uint64)
+    low = np.where(rng.random(low.shape) < 0.8, low[0], low)
+    per_long = 64 // neardup.BITS
+    shifts = np.arange(per_long, dtype=np.uint64) * np.uint64(neardup.BITS)
+    packed = (low.reshape(len(low), -1, per_long) << shifts).sum(axis=2, dtype=np.uint64).view(np.int64)
+    bands = np.where(rng.random((1_000, neardup.BANDS)) < 0.5, np.arange(neardup.BANDS), rng.integers(1_000, 1 << 60, (1_000, neardup.BANDS)))
+    classes = spark.createDataFrame([(i, b.tolist(), p.tolist()) for i, (b, p) in enumerate(zip(bands, packed))],
+                                    "digest long, bands array<long>, packed array<long>")
+    pairs = neardup.neighbours(classes)
+    assert pairs.count() < 20_000
+    assert neardup.connected_components(pairs).agg(F.count("node"), F.countDistinct("label")).first() == (1_000, 1)
+
+
 def test_benchmark_hits_match_brute_force(spark):
     rng = random.Random(2)
     items = [made_up_words(rng, n, 4) for n in (0, 1, 3, 6, 9, 9)] + [None]

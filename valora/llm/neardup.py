@@ -4,8 +4,8 @@
    minima name buckets; the low bits of all minima are packed into a short signature.
 2. Texts with equal sets are one class from here on, however many there are.
 3. In each bucket, classes are compared with two of its members, by the bits their signatures share.
-   Those that are like neither go on in smaller buckets, named by further minima, until none is left.
-   Loosely similar ones make up a neighbourhood: links are only possible inside one.
+   Loosely similar ones make up a neighbourhood: links are only possible inside one. Buckets with members of
+   several go on as smaller buckets, named by further minima, until none is left.
 4. Inside a neighbourhood the full sets are compared, in blocks of bounded volume. A block on its own
    reports no more links than it has members; two blocks, one link for each two groups of theirs that it joins.
 5. Links make components.
@@ -148,38 +148,61 @@ def _smaller_buckets(bucket: Column, packed: Column) -> Column:
     return F.array(*(F.xxhash64(bucket, F.lit(way), *(low_bits(way, k) for k in range(FURTHER))) for way in range(WAYS)))
 
 
+def _place(group: str) -> Column:
+    """An order of members by groups: the first and last of a bucket are of two groups, if it has two.
+
+    It is the same in all buckets. Those of a large group then share their centres, and few pairs connect it.
+    """
+    return F.xxhash64(group).bitwiseXOR(F.shiftrightunsigned(F.xxhash64("digest"), 24))
+
+
+def _dealt(rest: DataFrame) -> DataFrame:
+    """Members of buckets that hold two groups or more, in smaller buckets."""
+    unfinished = rest.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("bucket")
+    return rest.join(unfinished, "bucket") \
+        .select("digest", "label", "packed", F.explode(_smaller_buckets(F.col("bucket"), F.col("packed"))).alias("bucket"))
+
+
 def neighbours(classes: DataFrame) -> DataFrame:
-    """Pairs ``digest``, ``centre`` of loosely similar classes that connect whatever may be linked.
+    """Pairs ``digest``, ``centre`` of loosely similar classes, or of one group of them, that connect whatever may be linked.
 
-    ``classes`` has ``digest``, ``bands`` and ``packed``. A bucket is worked off when all its members are near one of
-    its centres. Until then, its members are dealt into smaller buckets; those near a centre are ``placed``: they
-    are still compared with new centres, but are none themselves.
+    ``classes`` has ``digest``, ``bands`` and ``packed``. In each bucket, all members are compared with two of them,
+    its centres. A bucket is worked off when its other members are in one group, since links between them are inside it
+    then. Until then, they are dealt into smaller buckets.
     """
     bits = classes.select("digest", "packed")
     others = bits.select(F.col("digest").alias("centre"), F.col("packed").alias("other"))
-    members = classes.select("digest", F.explode("bands").alias("bucket"), F.lit(False).alias("placed"))
-    found = []
-    while not found or members.head(1):
-        place = F.when(~F.col("placed"), F.xxhash64("digest", "bucket"))
-        centres = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min_by("digest", place).alias("one"),
-                                                F.max_by("digest", place).alias("two")).where("n > 1 and one is not null")
-        compared = stored(members.join(centres, "bucket"), "compared")
-        candidates = compared.select("digest", F.explode(F.array("one", "two")).alias("centre")).where("digest <> centre").distinct()
-        near = stored(candidates.join(bits, "digest").join(others, "centre").select(
-            "digest", "centre", estimated_similarity(F.col("packed"), F.col("other")).alias("similarity"))
-            .where(F.col("similarity") >= NEAR), "near")
-        found.append(near.select("digest", "centre"))
-
-        # Two centres are all it takes to compare three members with each other.
-        rest = compared.where("n > 3 and digest <> one and digest <> two") \
-            .join(near.withColumnRenamed("centre", "one"), ["digest", "one"], "left") \
-            .where(F.col("similarity").isNull() | (F.col("similarity") < SAFE)) \
-            .select("digest", "bucket", (F.col("placed") | F.col("similarity").isNotNull()).alias("placed"))
-        unfinished = rest.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.bool_and("placed").alias("done")) \
-            .where("n > 1 and not done").select("bucket")
-        members = stored(rest.join(unfinished, "bucket").join(bits, "digest").select(
-            "digest", F.explode(_smaller_buckets(F.col("bucket"), F.col("packed"))).alias("bucket"), "placed"), "members")
-    return reduce(DataFrame.unionByName, found)
+    members = classes.select("digest", F.explode("bands").alias("bucket"))
+    centres = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min_by("digest", _place("digest")).alias("one"),
+                                            F.max_by("digest", _place("digest")).alias("two")).where("n > 1")
+    compared = stored(members.join(centres, "bucket"), "compared")
+    candidates = compared.select("digest", F.explode(F.array("one", "two")).alias("centre")).where("digest <> centre").distinct()
+    near = stored(candidates.join(bits, "digest").join(others, "centre").select(
+        "digest", "centre", estimated_similarity(F.col("packed"), F.col("other")).alias("similarity"))
+        .where(F.col("similarity") >= NEAR), "near")
+    groups = connected_components(near.select("digest", "centre"))
+
+    # Two centres are all it takes to compare three members with each other.
+    safe = near.where(F.col("similarity") >= SAFE).select("digest", F.col("centre").alias("one"))
+    rest = compared.where("n > 3 and digest <> one and digest <> two").join(safe, ["digest", "one"], "left_anti") \
+        .join(groups.withColumnRenamed("node", "digest"), "digest", "left").join(bits, "digest") \
+        .select("digest", "bucket", F.coalesce("label", "digest").alias("label"), "packed")
+    found, members = [], stored(_dealt(rest), "members")
+    while not found or compared.head(1):
+        member = F.struct("digest", "label", "packed")
+        centres = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min_by(member, _place("label")).alias("one"),
+                                                F.max_by(member, _place("label")).alias("two")).where("one.label <> two.label")
+        like_one, like_two = (estimated_similarity(F.col("packed"), F.col(f"{c}.packed")) for c in ("one", "two"))
+        compared = stored(members.join(centres, "bucket").select(
+            "digest", "label", "packed", "bucket", "n", F.col("one.digest").alias("one"), F.col("two.digest").alias("two"),
+            F.col("one.label").alias("group_of_one"), F.col("two.label").alias("group_of_two"),
+            like_one.alias("like_one"), like_two.alias("like_two")), "compared")
+        found += [compared.where(F.col(f"like_{c}") >= NEAR).select("digest", c) for c in ("one", "two")]
+        members = _dealt(compared.where("n > 3 and digest <> one and digest <> two")
+                         .where((F.col("like_one") < SAFE) & (F.col("like_two") < SAFE))
+                         .withColumn("label", F.when(F.col("like_one") >= NEAR, F.col("group_of_one"))
+                                     .when(F.col("like_two") >= NEAR, F.col("group_of_two")).otherwise(F.col("label"))))
+    return reduce(DataFrame.union, found, groups.toDF("digest", "centre"))
 
 
 def _spread(links: np.ndarray) -> Iterator[tuple[int, int]]:
