@@ -106,6 +106,7 @@ def test_batch_scoring_rerun_appends_nothing(spark, sf0001, tmp_path):
     run = dt.datetime(2025, 2, 1, tzinfo=dt.timezone.utc)
     log = str(tmp_path / "log")
     first = J.score_passengers(spark, sf0001, run, log)
+    assert all("new_predictions" in f for f in first.inputFiles()), "using the result would search for neighbours again"
     n = first.count()
     again = J.score_passengers(spark, sf0001, run, log)
     assert n > 0 and again.count() == 0
