@@ -1,10 +1,12 @@
 """Row-range reads return every row once, spread over tasks, and the ingest stream costs what its files hold."""
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from valora.sources.rowranges import BATCH_BYTES, read_spread, row_ranges, rows_at_a_time
+from valora.sources.rowranges import BATCH_BYTES, PLACE, read_spread, row_ranges, rows_at_a_time, with_values
 from valora.sources.tables import read_table
 from valora.streaming import ingest
 
@@ -65,3 +67,27 @@ def test_long_rows_are_read_a_few_at_a_time_from_many_files(spark, tmp_path):
         [(i, length, float(i)) for i in range(2 * tasks)]
     group = pq.read_metadata(next((tmp_path / "recordings").glob("*.parquet"))).row_group(0)
     assert 8 * length * rows_at_a_time(group, ["id", "samples"]) <= BATCH_BYTES and rows_at_a_time(group, ["id"]) == 256
+
+
+def test_long_values_stay_in_their_files_until_a_step_reads_them(spark, tmp_path):
+    path = str(tmp_path / "recordings")
+    rows = [(i, None if i % 7 == 0 else [float(i)] * 50_000) for i in range(200)]
+    for name, part in (("a", rows[:150]), ("b", rows[150:])):
+        (tmp_path / "recordings").mkdir(exist_ok=True)
+        pq.write_table(pa.table({"id": [r[0] for r in part], "samples": pa.array([r[1] for r in part], pa.list_(pa.float32()))}),
+                       f"{path}/{name}.parquet", row_group_size=100)
+
+    def measure(batches):
+        for batch in with_values(batches, "samples"):
+            samples = batch["samples"]
+            yield pa.RecordBatch.from_arrays(
+                [batch["id"], pc.list_value_length(samples), pc.list_element(samples, 49_999), pa.repeat(samples.nbytes, len(batch))],
+                names=["id", "length", "value", "held"])
+
+    unread = read_spread(spark, path, columns=["id", "samples"], long_rows=True, unread="samples")
+    assert unread.schema["samples"].dataType == PLACE
+    expected = [(i, x and len(x), x and x[0]) for i, x in rows if i % 3]
+    for lines in (unread, unread.orderBy(F.desc("id")), spark.read.parquet(path)):
+        found = lines.where("id % 3 > 0").mapInArrow(measure, "id long, length int, value float, held long").collect()
+        assert sorted(tuple(r)[:3] for r in found) == expected
+        assert lines.schema["samples"].dataType != PLACE or max(r.held for r in found) <= BATCH_BYTES
