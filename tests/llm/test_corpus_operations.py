@@ -134,6 +134,24 @@ def test_few_pairs_connect_many_near_copies(spark):
     assert neardup.connected_components(pairs).agg(F.count("node"), F.countDistinct("label")).first() == (1_000, 1)
 
 
+def test_a_large_group_with_few_strangers_is_not_dealt_into_smaller_buckets(spark, monkeypatch):
+    """600 varied copies of class 0 share a bucket with 20 strangers; the last of these is like one copy only."""
+    rng = np.random.default_rng(7)
+    low = rng.integers(0, 1 << neardup.BITS, (620, neardup.MINIMA), dtype=np.uint64)
+    low[:600] = np.where(rng.random((600, neardup.MINIMA)) < 0.75, low[0], low[:600])
+    low[619] = np.where(rng.random(neardup.MINIMA) < 0.7, low[300], low[619])
+    per_long = 64 // neardup.BITS
+    shifts = np.arange(per_long, dtype=np.uint64) * np.uint64(neardup.BITS)
+    packed = (low.reshape(len(low), -1, per_long) << shifts).sum(axis=2, dtype=np.uint64).view(np.int64)
+    classes = spark.createDataFrame([(i, [1], p.tolist()) for i, p in enumerate(packed)],
+                                    "digest long, bands array<long>, packed array<long>")
+    written, stored = [], neardup.stored
+    monkeypatch.setattr(neardup, "stored", lambda df, name: written.append(name) or stored(df, name))
+    groups = neardup.connected_components(neardup.neighbours(classes))
+    assert "members" not in written
+    assert {r.node for r in groups.collect()} == {*range(600), 619}
+
+
 def test_benchmark_hits_match_brute_force(spark):
     rng = random.Random(2)
     items = [made_up_words(rng, n, 4) for n in (0, 1, 3, 6, 9, 9)] + [None]

@@ -4,8 +4,9 @@
    minima name buckets; the low bits of all minima are packed into a short signature.
 2. Texts with equal sets are one class from here on, however many there are.
 3. In each bucket, classes are compared with two of its members, by the bits their signatures share.
-   Loosely similar ones make up a neighbourhood: links are only possible inside one. Buckets with members of
-   several go on as smaller buckets, named by further minima, until none is left.
+   Loosely similar ones make up a neighbourhood: links are only possible inside one. In a bucket that holds one
+   neighbourhood and a few strangers, these are compared with all members. Buckets with more strangers go on as
+   smaller buckets, named by further minima, until none is left.
 4. Inside a neighbourhood the full sets are compared, in blocks of bounded volume. A block on its own
    reports no more links than it has members; two blocks, one link for each two groups of theirs that it joins.
 5. Links make components.
@@ -38,6 +39,8 @@ SAFE = 0.75
 # A bucket that is not worked off is dealt into smaller ones in so many ways, each by so many further minima.
 # Linked classes stay together in more than one way on average, classes that are no neighbours mostly in fewer.
 WAYS, FURTHER = 3, 2
+# Members outside a bucket's largest group that are compared with all its members, at most (bits of a long).
+STRANGERS = 60
 # A neighbourhood with more sets or shingles than this is compared block by block (about).
 BLOCK_SETS, BLOCK_SHINGLES = 200, 1_000_000
 
@@ -156,11 +159,33 @@ def _place(group: str) -> Column:
     return F.xxhash64(group).bitwiseXOR(F.shiftrightunsigned(F.xxhash64("digest"), 24))
 
 
-def _dealt(rest: DataFrame) -> DataFrame:
-    """Members of buckets that hold two groups or more, in smaller buckets."""
-    unfinished = rest.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("bucket")
-    return rest.join(unfinished, "bucket") \
-        .select("digest", "label", "packed", F.explode(_smaller_buckets(F.col("bucket"), F.col("packed"))).alias("bucket"))
+def _unfinished(rest: DataFrame) -> DataFrame:
+    """Members of buckets that hold two groups or more, with the bucket's largest group and its number of ``strangers`` to that."""
+    largest = F.max(F.struct("n", "label"))
+    buckets = rest.groupBy("bucket", "label").agg(F.count(F.lit(1)).alias("n")).groupBy("bucket") \
+        .agg(largest["label"].alias("largest"), (F.sum("n") - largest["n"]).alias("strangers")).where("strangers > 0")
+    return rest.select("digest", "label", "packed", "bucket").join(buckets, "bucket")
+
+
+def _like_strangers(members: DataFrame) -> DataFrame:
+    """Pairs ``digest``, ``centre`` of strangers and the groups that have a loosely similar member in their bucket.
+
+    All links between a bucket's groups have a stranger at one end, so these comparisons work it off. A stranger and a
+    group make one pair for each bucket, however many members of the group are similar.
+    """
+    strangers = members.where("label <> largest").groupBy("bucket") \
+        .agg(F.sort_array(F.collect_list(F.struct("digest", "label", "packed"))).alias("strangers"))
+
+    def bit(stranger: Column, i: Column) -> Column:
+        near = (stranger["label"] != F.col("label")) & (estimated_similarity(F.col("packed"), stranger["packed"]) >= NEAR)
+        return F.when(near, F.call_function("shiftleft", F.lit(1).cast("long"), i)).otherwise(F.lit(0).cast("long"))
+
+    similar = F.aggregate(F.transform("strangers", bit), F.lit(0).cast("long"), lambda bits, b: bits.bitwiseOR(b))
+    groups = members.drop("strangers").join(strangers, "bucket") \
+        .select("bucket", "label", F.col("strangers.digest").alias("strangers"), similar.alias("similar")).where("similar <> 0") \
+        .groupBy("bucket", "label").agg(F.first("strangers").alias("strangers"), F.bit_or("similar").alias("similar"))
+    found = F.filter("strangers", lambda _, i: F.call_function("shiftright", F.col("similar"), i).bitwiseAND(F.lit(1)) == 1)
+    return groups.select(F.explode(found).alias("digest"), F.col("label").alias("centre"))
 
 
 def neighbours(classes: DataFrame) -> DataFrame:
@@ -168,7 +193,7 @@ def neighbours(classes: DataFrame) -> DataFrame:
 
     ``classes`` has ``digest``, ``bands`` and ``packed``. In each bucket, all members are compared with two of them,
     its centres. A bucket is worked off when its other members are in one group, since links between them are inside it
-    then. Until then, they are dealt into smaller buckets.
+    then, or when the few that are not have been compared with all. Until then, they are dealt into smaller buckets.
     """
     bits = classes.select("digest", "packed")
     others = bits.select(F.col("digest").alias("centre"), F.col("packed").alias("other"))
@@ -187,8 +212,15 @@ def neighbours(classes: DataFrame) -> DataFrame:
     rest = compared.where("n > 3 and digest <> one and digest <> two").join(safe, ["digest", "one"], "left_anti") \
         .join(groups.withColumnRenamed("node", "digest"), "digest", "left").join(bits, "digest") \
         .select("digest", "bucket", F.coalesce("label", "digest").alias("label"), "packed")
-    found, members = [], stored(_dealt(rest), "members")
-    while not found or compared.head(1):
+    found = []
+    while True:
+        unfinished = stored(_unfinished(rest), "unfinished")
+        found.append(_like_strangers(unfinished.where(F.col("strangers") <= STRANGERS)))
+        many = unfinished.where(F.col("strangers") > STRANGERS)
+        if not many.head(1):
+            break
+        members = stored(many.select("digest", "label", "packed", F.explode(_smaller_buckets(F.col("bucket"), F.col("packed")))
+                                     .alias("bucket")), "members")
         member = F.struct("digest", "label", "packed")
         centres = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min_by(member, _place("label")).alias("one"),
                                                 F.max_by(member, _place("label")).alias("two")).where("one.label <> two.label")
@@ -198,10 +230,10 @@ def neighbours(classes: DataFrame) -> DataFrame:
             F.col("one.label").alias("group_of_one"), F.col("two.label").alias("group_of_two"),
             like_one.alias("like_one"), like_two.alias("like_two")), "compared")
         found += [compared.where(F.col(f"like_{c}") >= NEAR).select("digest", c) for c in ("one", "two")]
-        members = _dealt(compared.where("n > 3 and digest <> one and digest <> two")
-                         .where((F.col("like_one") < SAFE) & (F.col("like_two") < SAFE))
-                         .withColumn("label", F.when(F.col("like_one") >= NEAR, F.col("group_of_one"))
-                                     .when(F.col("like_two") >= NEAR, F.col("group_of_two")).otherwise(F.col("label"))))
+        rest = compared.where("n > 3 and digest <> one and digest <> two") \
+            .where((F.col("like_one") < SAFE) & (F.col("like_two") < SAFE)) \
+            .withColumn("label", F.when(F.col("like_one") >= NEAR, F.col("group_of_one"))
+                        .when(F.col("like_two") >= NEAR, F.col("group_of_two")).otherwise(F.col("label")))
     return reduce(DataFrame.union, found, groups.toDF("digest", "centre"))
 
 
